@@ -56,10 +56,12 @@ def overwrite_partitions(df: DataFrame, table: str, column: str = "run_date") ->
     """Write ``df`` partitioned by ``column``, replacing only the values it holds.
 
     Dynamic partition replacement is set on this writer, so other dates keep
-    their files whatever the session's setting. Zero rows change nothing.
+    their files whatever the session's setting. Zero rows change nothing. The
+    rebalance hint clusters rows by date for few files per date, while
+    adaptive execution splits a date too large for one task.
     """
     (
-        df.repartition(column)
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**NO_COMMIT_FILE)
