@@ -14,7 +14,7 @@ def reference_sql(name: str) -> str:
     for pkg in PACKAGES:
         f = resources.files(pkg).joinpath(f"{name}.sql")
         if f.is_file():
-            return f.read_text(encoding="utf-8")
+            return f.read_bytes().decode("utf-8")
     raise KeyError(name)
 
 
