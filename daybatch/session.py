@@ -41,6 +41,10 @@ def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # The local file system hides its own checksum files from listings; use
+    # the raw one so a listing shows every object, as an object store does.
+    if jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(fs):
+        fs = fs.getRawFileSystem()
     return fs, hpath
 
 
