@@ -169,13 +169,24 @@ def approx_hot_keys(rows: DataFrame, share: float = 0.01, counters: int = HOT_KE
     )
 
 
-def approx_distinct_events(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ids per (dt, category); sketches merge, ids never shuffle."""
+# log2 of the HLL sketch's register count: relative standard error about
+# 1.04 / sqrt(2 ** 14) = 0.8%.
+HLL_LG_K = 14
+
+
+def approx_distinct_events(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct non-null ids per (dt, category) from mergeable HLL sketches.
+
+    Each task builds one sketch per group and only sketches are shuffled,
+    never ids. The sketch keeps an exact list of hashed ids while a group is
+    small and switches to registers only when it grows, so small groups are
+    counted exactly and large ones within the sketch's error.
+    """
     return (
         rows.groupBy("dt", "category")
-        .agg(F.approx_count_distinct("event_id", rsd).alias("approx_ids"), F.count("event_id").alias("_ids"))
+        .agg(F.hll_sketch_agg("event_id", lg_k).alias("_sketch"), F.count("event_id").alias("_ids"))
         .where(F.col("_ids") > 0)
-        .select("dt", "category", "approx_ids")
+        .select("dt", "category", F.hll_sketch_estimate("_sketch").alias("approx_ids"))
     )
 
 
