@@ -232,3 +232,4 @@ def category_variants(rows: DataFrame) -> DataFrame:
         .where(F.size("variants") >= 2)
     )
 
+

@@ -141,3 +141,31 @@ def done_dates(curated: DataFrame, markers: DataFrame, listing: DataFrame) -> Da
         .where(F.col("_last").isNull() | (F.col("marker_at") > F.col("_last")))
         .select("run_date")
     )
+
+
+def publication_lag(listing: DataFrame, markers: DataFrame) -> DataFrame:
+    """Per published date: latest marker, hours from the daily cut-off to it, and data files around it.
+
+    A positive lag means the date was published after 02:00 of the next day;
+    ``files_after_marker`` counts data files that landed after publication.
+    """
+    marked = latest_markers(markers)
+    files = listing.where(is_data_file("file_name", "size_bytes")).select(
+        F.col("dt").alias("run_date"), "landed_at"
+    )
+    joined = marked.join(files, "run_date", "left")
+    per_date = joined.groupBy("run_date").agg(
+        F.max("marker_at").alias("marker_at"),
+        F.count("landed_at").alias("data_files"),
+        F.count_if(F.col("landed_at") > F.col("marker_at")).alias("files_after_marker"),
+        F.max("landed_at").alias("last_landed"),
+    )
+    cutoff = daily_cutoff("run_date")
+    return per_date.select(
+        "run_date",
+        "marker_at",
+        (F.timestamp_diff("MICROSECOND", cutoff, F.col("marker_at")) / F.lit(3.6e9)).alias("lag_hours"),
+        "data_files",
+        "files_after_marker",
+        "last_landed",
+    )

@@ -141,3 +141,24 @@ def app_run_summary(lines: DataFrame) -> DataFrame:
         "tasks",
         F.coalesce("complete", F.lit(False)).alias("complete"),
     )
+
+
+def salt_experiment_report(lines: DataFrame) -> DataFrame:
+    """Salted and unsalted aggregation runs side by side: elapsed time and worst stage skew per app.
+
+    Only applications named daily-agg-salt<N>-<date> are reported; comparing
+    the rows of one run date across salts shows what salting changed.
+    """
+    apps = app_run_summary(lines).where(F.col("salt").isNotNull())
+    worst = task_skew_report(lines).groupBy("app_id").agg(
+        F.max("duration_ratio").alias("worst_duration_ratio"), F.max("read_ratio").alias("worst_read_ratio")
+    )
+    return apps.join(worst, "app_id", "left").select(
+        "run_date",
+        "salt",
+        "app_id",
+        (F.col("ended_ms") - F.col("started_ms")).alias("elapsed_ms"),
+        "tasks",
+        "worst_duration_ratio",
+        "worst_read_ratio",
+    )

@@ -71,6 +71,10 @@ def repair_unmarked_partitions(spark: SparkSession, root: str) -> DataFrame:
     return readiness.unmarked_partitions(load(spark, root, "curated_totals"), load(spark, root, "curated_markers"))
 
 
+def publication_lag(spark: SparkSession, root: str) -> DataFrame:
+    return readiness.publication_lag(_listing(spark, root), load(spark, root, "curated_markers"))
+
+
 def join_file_metadata(spark: SparkSession, root: str) -> DataFrame:
     return joins.join_file_metadata(_rows(spark, root), _listing(spark, root))
 
@@ -234,5 +238,9 @@ def executor_load_report(spark: SparkSession, root: str) -> DataFrame:
     return tasklog.executor_load_report(_log_lines(spark, root))
 
 
+def salt_experiment_report(spark: SparkSession, root: str) -> DataFrame:
+    return tasklog.salt_experiment_report(_log_lines(spark, root))
+
+
 def app_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return tasklog.app_run_summary(_log_lines(spark, root))
