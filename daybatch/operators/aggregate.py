@@ -74,13 +74,18 @@ def daily_aggregate_all_dates(rows: DataFrame, salt: int = 1) -> DataFrame:
     return agg.select("category", "cnt", "total", F.col("dt").alias("run_date"))
 
 
+def tag_run_date(df: DataFrame, run_date: str, column: str = "run_date") -> DataFrame:
+    """Add the logical date to every row as a constant."""
+    return df.withColumn(column, F.lit(run_date))
+
+
 def daily_aggregate(rows: DataFrame, run_date: str, salt: int = 1) -> DataFrame:
     """The flagship transform for one date: dedup by id, count and sum by category, tag the date."""
     one_day = rows.where(F.col("dt") == F.lit(run_date))
     typed = one_day.select("event_id", "category", amount_value("amount").alias("amount"))
     kept = dedup_by_key(typed, ["event_id"])
     agg = salted_count_sum(kept, ["category"], salt)
-    return agg.select("category", "cnt", "total", F.lit(run_date).alias("run_date"))
+    return tag_run_date(agg.select("category", "cnt", "total"), run_date)
 
 
 def exact_decimal_totals(rows: DataFrame) -> DataFrame:
