@@ -10,7 +10,7 @@ from importlib import resources
 PACKAGES = ("daybatch.plans", "daybatch.streaming")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     for pkg in PACKAGES:
         f = resources.files(pkg).joinpath(f"{name}.sql")
         if f.is_file():

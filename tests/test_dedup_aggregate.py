@@ -1,4 +1,4 @@
-"""Dedup and aggregation: reference behaviours, edge cases and invariants."""
+"""Dedup and aggregation: basic behaviours, edge cases and invariants."""
 
 import math
 
