@@ -185,7 +185,10 @@ def word_count_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_columns(spark, load(spark, root, "staged_totals"))
+    """The per-column report; raises, naming the sorted missing columns, when any is absent."""
+    staged = load(spark, root, "staged_totals")
+    quality.require_columns(staged)
+    return quality.check_columns(spark, staged)
 
 
 def check_non_empty(spark: SparkSession, root: str, start: str = "2025-09-01", end: str = "2025-10-30") -> DataFrame:
