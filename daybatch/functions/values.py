@@ -61,8 +61,8 @@ def is_data_file(file_name, size_bytes) -> Column:
 
 
 def daily_cutoff(dt) -> Column:
-    """02:00 on the day after the logical date, as TIMESTAMP_NTZ."""
-    day = F.to_date(_col(dt))
+    """02:00 on the day after the logical date, as TIMESTAMP_NTZ; null when the text is not a date."""
+    day = F.to_date(F.try_to_timestamp(_col(dt), F.lit("yyyy-MM-dd")))
     return F.make_timestamp_ntz(
         F.year(F.date_add(day, 1)), F.month(F.date_add(day, 1)), F.dayofmonth(F.date_add(day, 1)),
         F.lit(2), F.lit(0), F.lit(0),
