@@ -33,6 +33,19 @@ def test_daily_totals_survive_restarts(spark, lake):
     assert got == want
 
 
+def test_daily_totals_replayed_batch_counts_once(spark, lake):
+    waves = _rows(spark)
+    state, res = os.path.join(lake, "state"), os.path.join(lake, "res")
+    for i, w in enumerate(waves):
+        daily_totals._update(spark, w, i, state, res)
+    daily_totals._update(spark, waves[2], 2, state, res)
+    daily_totals._update(spark, waves[1], 1, state, res)
+    got = sorted(repr(tuple(r)) for r in daily_totals.read_results(spark, res).collect())
+    allrows = waves[0].unionByName(waves[1]).unionByName(waves[2])
+    want = sorted(repr(tuple(r)) for r in aggregate.daily_aggregate_all_dates(allrows).collect())
+    assert got == want
+
+
 def test_raw_ingest_writes_each_file_once_and_rejects_drift(spark, lake):
     waves = _rows(spark)
     listing = spark.createDataFrame(
