@@ -169,3 +169,70 @@ def publication_lag(listing: DataFrame, markers: DataFrame) -> DataFrame:
         "files_after_marker",
         "last_landed",
     )
+
+
+def date_status_report(
+    spark: SparkSession,
+    listing: DataFrame,
+    staged: DataFrame,
+    curated: DataFrame,
+    markers: DataFrame,
+    start: str,
+    end: str,
+) -> DataFrame:
+    """Per calendar date: where it stands across the raw zone, staging, curated and markers.
+
+    ``state`` names the furthest zone the date reached: 'published' (curated
+    rows and a marker), 'stale' (published, then a visible object landed
+    after the marker), 'orphan_marker' (a marker without rows), 'unmarked'
+    (curated rows without marker), 'staged', 'bad_header' (a drifted data
+    file), 'ready' (a visible object) or 'no_input'.
+    """
+    zero = F.lit(0).cast("long")
+    raw = _per_date(listing).select("run_date", "visible", "data_files")
+    drift = header_verdicts(listing).groupBy(F.col("dt").alias("run_date")).agg(
+        F.count_if(F.col("verdict") != "ok").alias("bad_headers")
+    )
+    s = staged.groupBy("run_date").agg(F.count(F.lit(1)).alias("staged_rows"))
+    c = curated.groupBy("run_date").agg(F.count(F.lit(1)).alias("curated_rows"))
+    m = latest_markers(markers)
+    late = (
+        listing.where(is_visible("file_name"))
+        .join(m, listing["dt"] == m["run_date"])
+        .where(F.col("landed_at") > F.col("marker_at"))
+        .groupBy("run_date")
+        .agg(F.count(F.lit(1)).alias("late_after_marker"))
+    )
+    joined = date_range(spark, start, end)
+    for part in (raw, drift, s, c, m, late):
+        joined = joined.join(part, "run_date", "left")
+    cols = {
+        "visible": F.coalesce("visible", zero),
+        "data_files": F.coalesce("data_files", zero),
+        "bad_headers": F.coalesce("bad_headers", zero),
+        "staged_rows": F.coalesce("staged_rows", zero),
+        "curated_rows": F.coalesce("curated_rows", zero),
+        "late_after_marker": F.coalesce("late_after_marker", zero),
+    }
+    marked = F.col("marker_at").isNotNull()
+    state = (
+        F.when(marked & (cols["curated_rows"] > 0) & (cols["late_after_marker"] > 0), F.lit("stale"))
+        .when(marked & (cols["curated_rows"] > 0), F.lit("published"))
+        .when(marked, F.lit("orphan_marker"))
+        .when(cols["curated_rows"] > 0, F.lit("unmarked"))
+        .when(cols["staged_rows"] > 0, F.lit("staged"))
+        .when(cols["bad_headers"] > 0, F.lit("bad_header"))
+        .when(cols["visible"] > 0, F.lit("ready"))
+        .otherwise(F.lit("no_input"))
+    )
+    return joined.select(
+        "run_date",
+        cols["visible"].cast("long").alias("visible"),
+        cols["data_files"].cast("long").alias("data_files"),
+        cols["bad_headers"].cast("long").alias("bad_headers"),
+        cols["staged_rows"].cast("long").alias("staged_rows"),
+        cols["curated_rows"].cast("long").alias("curated_rows"),
+        "marker_at",
+        cols["late_after_marker"].cast("long").alias("late_after_marker"),
+        state.alias("state"),
+    )

@@ -75,6 +75,18 @@ def publication_lag(spark: SparkSession, root: str) -> DataFrame:
     return readiness.publication_lag(_listing(spark, root), load(spark, root, "curated_markers"))
 
 
+def date_status_report(spark: SparkSession, root: str, start: str = "2025-09-01", end: str = "2025-10-30") -> DataFrame:
+    return readiness.date_status_report(
+        spark,
+        _listing(spark, root),
+        load(spark, root, "staged_totals"),
+        load(spark, root, "curated_totals"),
+        load(spark, root, "curated_markers"),
+        start,
+        end,
+    )
+
+
 def join_file_metadata(spark: SparkSession, root: str) -> DataFrame:
     return joins.join_file_metadata(_rows(spark, root), _listing(spark, root))
 
