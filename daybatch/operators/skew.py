@@ -115,9 +115,25 @@ def hot_key_profile(rows: DataFrame) -> DataFrame:
     ).select("dt", "rows", "categories", "top_category", "top_rows", (F.col("top_rows") / F.col("rows")).alias("top_share"), "second_rows")
 
 
-def sampled_category_shares(rows: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def bernoulli_sample(rows: DataFrame, fraction: float, seed: int, row_key: Sequence[str] | None = None) -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
+
+    With ``row_key`` (columns that identify a row, such as its source file and
+    row index) the draw is a hash of seed and key, so the same seed gives the
+    same sample whatever the partitioning; without it Spark's seeded sampler
+    is used, which repeats only for the same input splits.
+    """
+    if not row_key:
+        return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_key]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return rows.where(draw < F.lit(fraction))
+
+
+def sampled_category_shares(
+    rows: DataFrame, fraction: float = 0.01, seed: int = 7, row_key: Sequence[str] | None = None
+) -> DataFrame:
     """Category shares per date estimated from an independent per-row Bernoulli sample."""
-    sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = bernoulli_sample(rows, fraction, seed, row_key)
     per_cat = sample.groupBy("dt", "category").agg(F.count(F.lit(1)).alias("sample_rows"))
     per_date = Window.partitionBy("dt")
     return per_cat.withColumn("est_share", F.col("sample_rows") / F.sum("sample_rows").over(per_date))

@@ -186,7 +186,11 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_category_shares(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    return skew.sampled_category_shares(_rows(spark, root), fraction, seed)
+    """The draw of each row hashes its source file and row index, so any partitioning gives the same sample."""
+    rows = _rows(spark, root).select(
+        "dt", "category", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    return skew.sampled_category_shares(rows, fraction, seed, ["_file", "_row"])
 
 
 def word_count_table(spark: SparkSession, root: str) -> DataFrame:

@@ -105,6 +105,15 @@ def test_sampled_shares_are_reproducible_and_close(spark):
     assert abs(a["hot"] - 0.9) <= bound
 
 
+def test_keyed_sample_ignores_partitioning(spark):
+    df = _raw(spark, {"hot": 50000, "cold": 5000})
+    keyed = df.select("dt", "category", "event_id")
+    a = skew.bernoulli_sample(keyed.repartition(3), 0.01, 5, ["event_id"])
+    b = skew.bernoulli_sample(keyed.repartition(11), 0.01, 5, ["event_id"])
+    assert sorted(r.event_id for r in a.collect()) == sorted(r.event_id for r in b.collect())
+    assert abs(a.count() - 550) <= 4 * math.sqrt(55000 * 0.01 * 0.99)
+
+
 def test_hot_key_profile_ties_and_null(spark):
     rows = [("d", None)] * 3 + [("d", "b")] * 3 + [("d", "a")] * 3 + [("d", "z")]
     df = spark.createDataFrame(rows, "dt string, category string")
