@@ -233,3 +233,49 @@ def category_variants(rows: DataFrame) -> DataFrame:
     )
 
 
+
+
+def change_log(staged: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per date and category, how staging differs from curated: what a merge would change.
+
+    Each side is first reduced to one row per (run_date, category) with its
+    rows, count sum and total sum (NaN when any total is NaN, null when none
+    is set), so repeated rows of a category are compared as one group. Groups
+    equal on both sides are not listed; others are 'added' (staging only),
+    'removed' (curated only) or 'changed'.
+    """
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy("run_date", "category").agg(
+            F.count(F.lit(1)).alias(f"{tag}_rows"),
+            F.sum("cnt").alias(f"{tag}_cnt"),
+            F.sum("total").alias(f"{tag}_total"),
+        )
+
+    s, c = side(staged, "staged"), side(curated, "curated")
+    joined = s.join(c, [s["run_date"] == c["run_date"], s["category"].eqNullSafe(c["category"])], "full")
+    same_total = (
+        F.col("staged_total").eqNullSafe(F.col("curated_total"))
+        | (F.isnan("staged_total") & F.isnan("curated_total"))
+    )
+    change = (
+        F.when(F.col("curated_rows").isNull(), F.lit("added"))
+        .when(F.col("staged_rows").isNull(), F.lit("removed"))
+        .when(
+            (F.col("staged_rows") != F.col("curated_rows"))
+            | (F.col("staged_cnt") != F.col("curated_cnt"))
+            | ~same_total,
+            F.lit("changed"),
+        )
+    )
+    return joined.select(
+        F.coalesce(s["run_date"], c["run_date"]).alias("run_date"),
+        F.when(s["run_date"].isNotNull(), s["category"]).otherwise(c["category"]).alias("category"),
+        "staged_rows",
+        "staged_cnt",
+        "staged_total",
+        "curated_rows",
+        "curated_cnt",
+        "curated_total",
+        change.alias("change"),
+    ).where(F.col("change").isNotNull())

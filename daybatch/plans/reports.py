@@ -230,6 +230,10 @@ def fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return quality.fingerprint(load(spark, root, "curated_totals"))
 
 
+def curated_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return quality.change_log(load(spark, root, "staged_totals"), load(spark, root, "curated_totals"))
+
+
 def compare_staged_curated(spark: SparkSession, root: str) -> DataFrame:
     return quality.compare_tables(load(spark, root, "staged_totals"), load(spark, root, "curated_totals"))
 
