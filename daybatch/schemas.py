@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 RAW_COLUMNS = ("event_id", "category", "amount")
 RAW_HEADER = ",".join(RAW_COLUMNS)
 RAW_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
+# The same fields with the zone's partition column, the logical date as text.
+RAW_ZONE_SCHEMA = T.StructType(RAW_TEXT_SCHEMA.fields + [T.StructField("dt", T.StringType(), True)])
 
 # Typed raw events, as the daily jobs see them.
 EVENTS_SCHEMA = T.StructType(

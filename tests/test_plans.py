@@ -49,3 +49,14 @@ def test_salted_plan_aggregates_twice_on_the_map_side(spark, lake):
     # bucket stage: partial count and sum; category stage: partial sums of both partials
     assert plan.count("partial_count") == 1 and plan.count("partial_sum") == 3
     assert "xxhash64" in plan
+
+
+def test_raw_zone_date_filter_prunes_folders(spark, lake):
+    from pyspark.sql import functions as F
+
+    from daybatch.sources import raw
+
+    rows = spark.createDataFrame([("2026-06-01", "a", "x", "1"), ("2026-06-02", "b", "y", "2")], "dt string, event_id string, category string, amount string")
+    raw.land_raw(rows, lake)
+    plan = _plan(raw.read_raw_text(spark, lake).where(F.col("dt") == "2026-06-02"))
+    assert "PartitionFilters: [isnotnull(dt" in plan and "2026-06-02" in plan
