@@ -178,3 +178,27 @@ def test_size_output_fewest_files(spark, lake):
     partitions.write_sized(df, table, "dt", 50)
     out = {r.dt: (r.rows, r.files, r.max_file_rows) for r in partitions.file_sizes(spark, table, "dt", df.schema).collect()}
     assert out == {"big": (230, 5, 50), "small": (20, 1, 20)}
+
+
+def test_rerun_from_header_only_slice_fails_gate_and_keeps_curated(spark, lake):
+    zone = _zone(spark, [("2026-06-01", "e1", "a", "1")], ["2026-06-01"])
+    daily.daily_run(spark, zone, lake, "2026-06-01")
+    # The slice is now a header-only file: listed and ready, but without rows.
+    emptied = RawZone(listing=zone.listing, rows=zone.rows.where(F.lit(False)))
+    with pytest.raises(daily.StepFailed) as e:
+        daily.daily_run(spark, emptied, lake, "2026-06-01")
+    assert e.value.step == "validate_staged_date"
+    assert partitions.read_partition(spark, layout.staging_table(lake), "2026-06-01").count() == 0
+    assert [tuple(r) for r in daily.trusted_rows(spark, lake, "2026-06-01").collect()] == [("a", 1, 1.0, "2026-06-01")]
+
+
+def test_failure_between_write_and_marker_hides_the_date(spark, lake):
+    zone = _zone(spark, [("2026-06-01", "e1", "a", "1")], ["2026-06-01"])
+    daily.daily_run(spark, zone, lake, "2026-06-01")
+    curated = layout.curated_table(lake)
+    # The data of a new publication lands, then the job stops before its marker.
+    partitions.replace_partition(_agg(spark, [("b", 9, 9.0, "2026-06-01")]), curated, "2026-06-01")
+    assert daily.trusted_rows(spark, lake, "2026-06-01").count() == 0
+    assert markers.read_committed(spark, curated).count() == 0
+    daily.publish_date(spark, lake, "2026-06-01")
+    assert [tuple(r) for r in markers.read_committed(spark, curated).collect()] == [("a", 1, 1.0, "2026-06-01")]
