@@ -202,3 +202,16 @@ def test_failure_between_write_and_marker_hides_the_date(spark, lake):
     assert markers.read_committed(spark, curated).count() == 0
     daily.publish_date(spark, lake, "2026-06-01")
     assert [tuple(r) for r in markers.read_committed(spark, curated).collect()] == [("a", 1, 1.0, "2026-06-01")]
+
+
+def test_repair_republishes_unmarked_and_clears_orphan_markers(spark, lake):
+    staging, curated = layout.staging_table(lake), layout.curated_table(lake)
+    partitions.overwrite_partitions(_agg(spark, [("a", 1, 1.0, "2026-06-01"), ("b", 2, 2.0, "2026-06-02")]), staging)
+    partitions.overwrite_partitions(_agg(spark, [("old", 1, 1.0, "2026-06-01"), ("c", 1, 1.0, "2026-06-03")]), curated)
+    markers.mark(spark, curated, "2026-06-03")
+    markers.mark(spark, curated, "2026-06-04")
+    found = {(r.run_date, r.problem) for r in ranges.repair_unmarked_partitions(spark, lake).collect()}
+    assert found == {("2026-06-01", "unmarked"), ("2026-06-04", "orphan_marker")}
+    committed = sorted(tuple(r) for r in markers.read_committed(spark, curated).collect())
+    assert committed == [("a", 1, 1.0, "2026-06-01"), ("c", 1, 1.0, "2026-06-03")]
+    assert sorted(r.run_date for r in markers.list_markers(spark, curated).collect()) == ["2026-06-01", "2026-06-03"]
