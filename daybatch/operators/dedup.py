@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybatch.functions.values import amount_kind, amount_value
@@ -60,20 +60,22 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(rows: DataFrame) -> DataFrame:
-    """Every version (category, amount text) of ids whose copies disagree within a date."""
+    """Every version (category, amount text) of ids whose copies disagree within a date.
+
+    Versions are counted with a partial aggregation; the number of versions
+    of an id is then a window count over that id's versions, which needs one
+    shuffle by (dt, event_id) rather than an aggregation and a join back.
+    """
     versions = (
         rows.where(F.col("event_id").isNotNull())
         .groupBy("dt", "event_id", "category", "amount")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    conflicted = (
-        versions.groupBy("dt", "event_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
+    per_id = Window.partitionBy("dt", "event_id")
+    return (
+        versions.withColumn("_versions", F.count(F.lit(1)).over(per_id))
         .where(F.col("_versions") >= 2)
-        .drop("_versions")
-    )
-    return versions.join(conflicted, ["dt", "event_id"], "left_semi").select(
-        "dt", "event_id", "category", "amount", "copies"
+        .select("dt", "event_id", "category", "amount", "copies")
     )
 
 

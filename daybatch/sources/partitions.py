@@ -16,6 +16,9 @@ from daybatch.sources import layout
 # written only by ``sources.markers`` and only after a gate has passed.
 NO_COMMIT_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Rows of the per-split offset table small enough to copy to every task.
+BROADCAST_OFFSETS = 1_000_000
+
 
 def read_table(spark: SparkSession, table: str, schema: StructType = AGG_SCHEMA) -> DataFrame:
     """Read a partitioned table under an explicit schema.
@@ -73,28 +76,44 @@ def overwrite_partitions(df: DataFrame, table: str, column: str = "run_date") ->
 def write_sized(df: DataFrame, table: str, column: str, max_rows: int) -> None:
     """Write ``df`` partitioned by ``column`` with the least files of at most ``max_rows`` rows.
 
-    Each row gets its exact position within its partition value: per input
-    split, rows are numbered in order, and split offsets come from a small
-    table of per-split counts. Rows then move to the task of their file slot
-    (position // max_rows), so a value of n rows lands in ceil(n / max_rows)
-    files and no task holds more than one slot's worth of a value.
+    Every row gets its exact position among the rows of its value without a
+    shuffle: each input split is sorted locally by the value (ties kept in
+    scan order), so a row's position in its split, minus the rows of smaller
+    values in that split, is its position within the split's run of the
+    value; adding the rows of that value in earlier splits (from a small
+    table of per-split counts) gives its position within the value. Rows then
+    move to the task of their file slot (position // max_rows), so a value of
+    n rows lands in ceil(n / max_rows) files and no task holds more than one
+    slot's worth of a value.
     """
-    base = df.withColumn("_split", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
-    counts = base.groupBy("_split", column).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(column).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    split = F.spark_partition_id()
+    counts = df.select(split.alias("_split"), column).groupBy("_split", column).agg(F.count(F.lit(1)).alias("_n"))
+    in_split = Window.partitionBy("_split").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    in_value = Window.partitionBy(column).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_split", column, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        "_split",
+        column,
+        F.coalesce(F.sum("_n").over(in_split), F.lit(0)).alias("_run_start"),
+        F.coalesce(F.sum("_n").over(in_value), F.lit(0)).alias("_before"),
+    )
+    ordered = (
+        df.withColumn("_scan", F.monotonically_increasing_id())
+        .sortWithinPartitions(column, "_scan")
+        .withColumn("_split", split)
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(split.cast("long"), 33))
+    )
+    n_offsets = offsets.count()
+    side = F.broadcast(offsets) if n_offsets <= BROADCAST_OFFSETS else offsets
+    placed = ordered.join(side, ["_split", column]).withColumn(
+        "_slot", F.floor((F.col("_before") + F.col("_pos") - F.col("_run_start")) / F.lit(max_rows))
     )
-    local = Window.partitionBy("_split", column).orderBy("_seq")
-    numbered = base.withColumn("_local", F.row_number().over(local) - 1).join(offsets, ["_split", column])
-    slots = numbered.withColumn("_slot", F.floor((F.col("_offset") + F.col("_local")) / F.lit(max_rows)))
     total_slots = (
         counts.groupBy(column).agg(F.sum("_n").alias("n")).agg(F.sum(F.ceil(F.col("n") / F.lit(max_rows)))).first()[0]
     )
     n_tasks = max(1, int(total_slots or 1))
     (
-        slots.repartition(n_tasks, column, "_slot")
-        .drop("_split", "_seq", "_local", "_offset", "_slot")
+        placed.repartition(n_tasks, column, "_slot")
+        .drop("_split", "_scan", "_pos", "_run_start", "_before", "_slot")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_rows)

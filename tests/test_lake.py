@@ -215,3 +215,15 @@ def test_repair_republishes_unmarked_and_clears_orphan_markers(spark, lake):
     committed = sorted(tuple(r) for r in markers.read_committed(spark, curated).collect())
     assert committed == [("a", 1, 1.0, "2026-06-01"), ("c", 1, 1.0, "2026-06-03")]
     assert sorted(r.run_date for r in markers.list_markers(spark, curated).collect()) == ["2026-06-01", "2026-06-03"]
+
+
+def test_size_output_with_interleaved_values(spark, lake):
+    df = spark.range(0, 1000, numPartitions=7).select(
+        F.when(F.col("id") % 3 == 0, F.lit("a")).otherwise(F.lit("b")).alias("dt"), F.col("id").cast("string").alias("event_id")
+    )
+    table = f"{lake}/sized2"
+    partitions.write_sized(df, table, "dt", 64)
+    out = {r.dt: (r.rows, r.files, r.max_file_rows) for r in partitions.file_sizes(spark, table, "dt", df.schema).collect()}
+    assert out == {"a": (334, 6, 64), "b": (666, 11, 64)}
+    back = spark.read.parquet(table)
+    assert sorted(int(r.event_id) for r in back.collect()) == list(range(1000))
