@@ -227,3 +227,17 @@ def test_size_output_with_interleaved_values(spark, lake):
     assert out == {"a": (334, 6, 64), "b": (666, 11, 64)}
     back = spark.read.parquet(table)
     assert sorted(int(r.event_id) for r in back.collect()) == list(range(1000))
+
+
+def test_backfill_twice_is_idempotent_and_resume_then_skips(spark, lake):
+    rows = [("2026-06-01", "e1", "a", "1"), ("2026-06-01", "e1", "b", "2"), ("2026-06-02", None, "a", "NaN"), ("2026-06-02", "e9", "c", "3")]
+    zone = _zone(spark, rows, ["2026-06-01", "2026-06-02"])
+    curated = layout.curated_table(lake)
+    first = ranges.backfill(spark, zone, lake, ["2026-06-01", "2026-06-02"]).collect()
+    snap1 = sorted(repr(tuple(r)) for r in markers.read_committed(spark, curated).collect())
+    second = ranges.backfill(spark, zone, lake, ["2026-06-01", "2026-06-02"]).collect()
+    snap2 = sorted(repr(tuple(r)) for r in markers.read_committed(spark, curated).collect())
+    assert first == second and snap1 == snap2
+    assert sorted(r.run_date for r in markers.list_markers(spark, curated).collect()) == ["2026-06-01", "2026-06-02"]
+    actions = {r.run_date: (r.action, r.outcome) for r in ranges.resume_after_stop(spark, zone, lake, "2026-06-01", "2026-06-03").collect()}
+    assert actions == {"2026-06-01": ("skip", None), "2026-06-02": ("skip", None), "2026-06-03": ("run", "not_ready")}
