@@ -145,11 +145,18 @@ HOT_KEY_COUNTERS = 400
 
 
 def _misra_gries(batches, k: int):
-    """Frequent-items summary per date over one partition, merged batch by batch."""
+    """Frequent-items summary per date over one partition, merged batch by batch.
+
+    Also emits the partition's exact row count per date (``is_total``), so
+    the shares need no second scan.
+    """
     summaries: dict = {}
+    totals: dict = {}
     for pdf in batches:
         if pdf.empty:
             continue
+        for dt, n in pdf.groupby("dt").size().items():
+            totals[dt] = totals.get(dt, 0) + int(n)
         counts = pdf.groupby(["dt", "category"], dropna=False).size()
         for (dt, cat), n in counts.items():
             cat = None if (isinstance(cat, float) and pd.isna(cat)) else cat
@@ -159,8 +166,9 @@ def _misra_gries(batches, k: int):
             if len(s) > k:
                 cut = sorted(s.values(), reverse=True)[k]
                 summaries[dt] = {c: v - cut for c, v in s.items() if v > cut}
-    out = [(dt, cat, n) for dt, s in summaries.items() for cat, n in s.items()]
-    yield pd.DataFrame(out, columns=["dt", "category", "n"])
+    out = [(dt, cat, n, False) for dt, s in summaries.items() for cat, n in s.items()]
+    out += [(dt, None, n, True) for dt, n in totals.items()]
+    yield pd.DataFrame(out, columns=["dt", "category", "n", "is_total"])
 
 
 def approx_hot_keys(rows: DataFrame, share: float = 0.01, counters: int = HOT_KEY_COUNTERS) -> DataFrame:
@@ -169,17 +177,19 @@ def approx_hot_keys(rows: DataFrame, share: float = 0.01, counters: int = HOT_KE
     Each task keeps at most ``counters`` counters per date (Misra-Gries);
     summaries merge by summing, so an estimate is low by at most rows /
     (counters + 1). A category is listed when its estimate reaches
-    share - that bound, so every category above ``share`` appears.
+    share - that bound, so every category above ``share`` appears. One pass
+    over the rows yields both the summaries and the exact rows per date.
     """
     k = counters
     summary = rows.select("dt", "category").mapInPandas(
-        lambda it: _misra_gries(it, k), "dt string, category string, n long"
+        lambda it: _misra_gries(it, k), "dt string, category string, n long, is_total boolean"
     )
-    merged = summary.groupBy("dt", "category").agg(F.sum("n").alias("est_rows"))
-    totals = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("_total"))
+    merged = summary.groupBy("dt", "category", "is_total").agg(F.sum("n").alias("n"))
+    totals = merged.where(F.col("is_total")).select("dt", F.col("n").alias("_total"))
+    counts = merged.where(~F.col("is_total")).select("dt", "category", F.col("n").alias("est_rows"))
     slack = share - 1.0 / (k + 1)
     return (
-        merged.join(totals, "dt")
+        counts.join(totals, "dt")
         .where(F.col("est_rows") >= F.col("_total") * F.lit(slack))
         .select("dt", "category", "est_rows", (F.col("est_rows") / F.col("_total")).alias("est_share"))
     )
