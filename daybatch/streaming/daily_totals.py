@@ -25,7 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from daybatch import session
 from daybatch.functions.values import amount_value
 from daybatch.operators.dedup import dedup_by_key
-from daybatch.sources import partitions
+from daybatch.schemas import RAW_ZONE_SCHEMA
+from daybatch.sources import layout, partitions
+from daybatch.sources.raw import CSV_READ_OPTIONS
 
 ROWS_SCHEMA = "file_path string, dt string, event_id string, category string, amount string, channel string"
 STATE_SCHEMA = "event_id string, category string, amount double, dt string, batch bigint"
@@ -138,6 +140,30 @@ def start(
     return writer.start()
 
 
+def start_from_raw_zone(
+    spark: SparkSession, lake: str, state: str, results: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Follow the raw CSV zone of ``lake`` itself: each newly landed file under raw/events/dt=D/.
+
+    Files are read under the fixed column schema with ``dt`` from the folder
+    name; Spark validates each file's header, so a drifted file stops the
+    stream instead of shifting values. Landings only add rows: a slice
+    rewritten with fewer rows needs a batch rerun of its date.
+    """
+    rows = (
+        spark.readStream.schema(RAW_ZONE_SCHEMA)
+        .options(**CSV_READ_OPTIONS)
+        .option("enforceSchema", "false")
+        .csv(layout.raw_root(lake))
+        .select(F.col("_metadata.file_path").alias("file_path"), "dt", "event_id", "category", "amount")
+    )
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, bid: _update(spark, df, bid, state, results)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def read_results(spark: SparkSession, results: str) -> DataFrame:
     """Current totals: the latest version of every date, as category, cnt, total, run_date."""
     t = _latest_totals(spark, results, None, None)

@@ -79,3 +79,22 @@ def test_skew_monitor_equals_batch_report(spark, lake):
     got = sorted(repr(tuple(r)) for r in skew_monitor.read_results(spark, res).collect())
     want = sorted(repr(tuple(r)) for r in tasklog.task_skew_report(df).collect())
     assert got == want
+
+
+def test_daily_totals_follow_a_raw_csv_zone(spark, lake):
+    from daybatch import cli
+    from daybatch.sources import raw
+
+    schema = "dt string, event_id string, category string, amount string"
+    first = spark.createDataFrame([("2026-06-01", "e1", "b", "2"), ("2026-06-01", None, "a", " 1.5")], schema)
+    second = spark.createDataFrame([("2026-06-02", "e1", "a", "5"), ("2026-06-01", "e1", "a", "9")], schema)
+    args = ["stream-totals", "--lake", lake, "--state", f"{lake}/state", "--results", f"{lake}/res", "--checkpoint", f"{lake}/ckpt", "--once"]
+    raw.land_raw(first, lake)
+    assert cli.run(args, spark) == 0
+    raw.write_raw_slice(second.where("dt = '2026-06-02'"), lake, "2026-06-02")
+    raw.write_raw_slice(second.where("dt = '2026-06-01'").unionByName(first), lake, "2026-06-01")
+    assert cli.run(args, spark) == 0
+    got = sorted(repr(tuple(r)) for r in daily_totals.read_results(spark, f"{lake}/res").collect())
+    zone = raw.read_raw_text(spark, lake)
+    want = sorted(repr(tuple(r)) for r in aggregate.daily_aggregate_all_dates(zone).collect())
+    assert got == want
