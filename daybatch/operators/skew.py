@@ -102,17 +102,38 @@ def choose_salt(
 
 
 def hot_key_profile(rows: DataFrame) -> DataFrame:
-    """Per date: rows, categories, the top category with its rows and share, the runner-up's rows."""
+    """Per date: rows, categories, the top category with its rows and share, the runner-up's rows.
+
+    The top category is the minimum of (-rows, null flag, category) per date,
+    which orders by rows descending, then code points with null last; the
+    runner-up is the largest count among the other categories. Both are
+    aggregations with a partial step, so no date's categories are sorted in
+    one task however many there are.
+    """
     per_cat = rows.groupBy("dt", "category").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("dt").orderBy(F.col("n").desc(), F.col("category").asc_nulls_last())
-    ranked = per_cat.withColumn("_rank", F.row_number().over(order))
-    return ranked.groupBy("dt").agg(
+    top = per_cat.groupBy("dt").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("categories"),
-        F.max(F.when(F.col("_rank") == 1, F.col("category"))).alias("top_category"),
-        F.max(F.when(F.col("_rank") == 1, F.col("n"))).alias("top_rows"),
-        F.coalesce(F.max(F.when(F.col("_rank") == 2, F.col("n"))), F.lit(0)).cast("long").alias("second_rows"),
-    ).select("dt", "rows", "categories", "top_category", "top_rows", (F.col("top_rows") / F.col("rows")).alias("top_share"), "second_rows")
+        F.min(
+            F.struct((-F.col("n")).alias("neg"), F.col("category").isNull().alias("is_null"), F.col("category").alias("c"))
+        ).alias("_top"),
+    )
+    is_top = per_cat["category"].eqNullSafe(F.col("_top.c"))
+    runner_up = (
+        per_cat.join(top.select("dt", "_top"), "dt")
+        .where(~is_top)
+        .groupBy("dt")
+        .agg(F.max("n").alias("second_rows"))
+    )
+    return top.join(runner_up, "dt", "left").select(
+        "dt",
+        "rows",
+        "categories",
+        F.col("_top.c").alias("top_category"),
+        (-F.col("_top.neg")).alias("top_rows"),
+        ((-F.col("_top.neg")) / F.col("rows")).alias("top_share"),
+        F.coalesce("second_rows", F.lit(0)).cast("long").alias("second_rows"),
+    )
 
 
 def bernoulli_sample(rows: DataFrame, fraction: float, seed: int, row_key: Sequence[str] | None = None) -> DataFrame:
