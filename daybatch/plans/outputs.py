@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daybatch import session
 from daybatch.operators import aggregate, quality
+from daybatch.operators.readiness import header_verdicts
 from daybatch.plans import ranges
 from daybatch.sources import partitions, raw
 from daybatch.sources.raw import RawZone
@@ -78,8 +79,15 @@ def quarantine_bad_amounts(spark: SparkSession, root: str, out: str | None = Non
 
 
 def raw_slices_to_parquet(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Convert the raw zone to a typed table partitioned by dt, leaving out dates with header drift."""
+    """Convert the raw zone to a typed table partitioned by dt, leaving out dates with header drift.
+
+    The dates left out, with their drifted files and verdicts, are written
+    beside the table as ``<table>-left-out``.
+    """
     table = _out(spark, table, "typed-events")
-    zone = RawZone(listing=load(spark, root, "raw_files"), rows=load(spark, root, "event_rows"))
-    written, _left_out = ranges.raw_slices_to_parquet(spark, zone, table)
+    listing = load(spark, root, "raw_files")
+    zone = RawZone(listing=listing, rows=load(spark, root, "event_rows"))
+    written, left_out = ranges.raw_slices_to_parquet(spark, zone, table)
+    drifted = header_verdicts(listing).where(F.col("verdict") != "ok").join(left_out, "dt", "left_semi")
+    drifted.repartition(1).write.mode("overwrite").parquet(f"{table}-left-out")
     return written
