@@ -27,7 +27,7 @@ class Encoder:
     text are ordinary text.
     """
 
-    def __init__(self, path: str, pattern: str, remembered: int = 500_000):
+    def __init__(self, path: str, pattern: str, remembered: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
