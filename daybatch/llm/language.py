@@ -145,7 +145,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CENTROIDS) ->
     shares = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     rows = (
-        labelled.join(shares, "lang")
+        labelled.join(F.broadcast(shares), "lang")  # one row for each language; only the sample is shuffled
         .filter(chance < F.col("share"))
         .groupBy("lang")
         .applyInPandas(centroids, "lang string, centroid binary, cosines binary")
