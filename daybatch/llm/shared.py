@@ -72,3 +72,22 @@ def running_total(
         .withColumn(name, F.col("_start") + F.col("_inside"))
         .select(*rows.columns, name)
     )
+
+
+def words(text: Column) -> Column:
+    """The words of a text in order; none for null."""
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
+def shingle_hashes(hashes: Column, width: int) -> Column:
+    """A hash of each ``width`` neighbouring hashes; of fewer, one of them all, and none of none."""
+    count = F.size(hashes)
+    each = F.transform(
+        F.sequence(F.lit(0), count - width), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(width)])
+    )
+    return (
+        F.when(count >= width, each)
+        .when(count > 0, F.array(F.xxhash64(hashes)))
+        .otherwise(F.array().cast("array<long>"))
+    )
