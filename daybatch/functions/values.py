@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A usable amount: optional minus, digits, optionally a point and more digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # The one spelling that parses as not-a-number.
 NAN_TEXT = "NaN"
 

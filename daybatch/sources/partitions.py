@@ -16,9 +16,6 @@ from daybatch.sources import layout
 # written only by ``sources.markers`` and only after a gate has passed.
 NO_COMMIT_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-# Rows of the per-split offset table small enough to copy to every task.
-BROADCAST_OFFSETS = 1_000_000
-
 
 def read_table(spark: SparkSession, table: str, schema: StructType = AGG_SCHEMA) -> DataFrame:
     """Read a partitioned table under an explicit schema.
@@ -87,24 +84,28 @@ def write_sized(df: DataFrame, table: str, column: str, max_rows: int) -> None:
     slot's worth of a value.
     """
     split = F.spark_partition_id()
-    counts = df.select(split.alias("_split"), column).groupBy("_split", column).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = (
+        df.withColumn("_scan", F.monotonically_increasing_id())
+        .sortWithinPartitions(column, "_scan")
+        .withColumn("_split", split)
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(split.cast("long"), 33))
+        .drop("_scan")
+    )
+    # Splits can differ from one evaluation to the next, so rows are numbered once and read back.
+    path = session.scratch_path(df.sparkSession, "numbered")
+    numbered.write.parquet(path)
+    ordered = df.sparkSession.read.schema(numbered.schema).parquet(path)
+    counts = ordered.groupBy("_split", column).agg(F.count(F.lit(1)).alias("_n"))
     in_split = Window.partitionBy("_split").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
     in_value = Window.partitionBy(column).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_split",
-        column,
+        F.col("_split").alias("_of_split"),
+        F.col(column).alias("_of_value"),
         F.coalesce(F.sum("_n").over(in_split), F.lit(0)).alias("_run_start"),
         F.coalesce(F.sum("_n").over(in_value), F.lit(0)).alias("_before"),
     )
-    ordered = (
-        df.withColumn("_scan", F.monotonically_increasing_id())
-        .sortWithinPartitions(column, "_scan")
-        .withColumn("_split", split)
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(split.cast("long"), 33))
-    )
-    n_offsets = offsets.count()
-    side = F.broadcast(offsets) if n_offsets <= BROADCAST_OFFSETS else offsets
-    placed = ordered.join(side, ["_split", column]).withColumn(
+    same = (F.col("_split") == F.col("_of_split")) & F.col(column).eqNullSafe(F.col("_of_value"))
+    placed = ordered.join(offsets, same).withColumn(
         "_slot", F.floor((F.col("_before") + F.col("_pos") - F.col("_run_start")) / F.lit(max_rows))
     )
     total_slots = (
@@ -113,7 +114,7 @@ def write_sized(df: DataFrame, table: str, column: str, max_rows: int) -> None:
     n_tasks = max(1, int(total_slots or 1))
     (
         placed.repartition(n_tasks, column, "_slot")
-        .drop("_split", "_scan", "_pos", "_run_start", "_before", "_slot")
+        .drop("_split", "_of_split", "_of_value", "_pos", "_run_start", "_before", "_slot")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_rows)

@@ -241,3 +241,23 @@ def test_backfill_twice_is_idempotent_and_resume_then_skips(spark, lake):
     assert sorted(r.run_date for r in markers.list_markers(spark, curated).collect()) == ["2026-06-01", "2026-06-02"]
     actions = {r.run_date: (r.action, r.outcome) for r in ranges.resume_after_stop(spark, zone, lake, "2026-06-01", "2026-06-03").collect()}
     assert actions == {"2026-06-01": ("skip", None), "2026-06-02": ("skip", None), "2026-06-03": ("run", "not_ready")}
+
+
+def test_sized_write_keeps_every_row_of_merged_input_and_null_values(spark, lake):
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 > 0, F.concat(F.lit("d"), F.col("id") % 3)).alias("dt"), F.col("id").cast("string").alias("event_id")
+    ).repartition("event_id")
+    partitions.write_sized(df, f"{lake}/sized", "dt", 400)
+    written = spark.read.parquet(f"{lake}/sized")
+    assert written.count() == written.select("event_id").distinct().count() == 3000
+    assert written.filter("dt is null").count() == 1000
+
+
+def test_backfill_does_not_publish_what_an_earlier_run_staged(spark, lake):
+    staged = spark.createDataFrame([("old", 1, 1.0, "2026-06-01")], AGG_SCHEMA)
+    partitions.overwrite_partitions(staged, layout.staging_table(lake))
+    zone = _zone(spark, [("2026-06-02", "e", "a", "1")], ["2026-06-01", "2026-06-02"])
+    report = ranges.backfill(spark, zone, lake, ["2026-06-01", "2026-06-02"]).collect()
+    assert {r.run_date: r.status for r in report} == {"2026-06-01": "failed_gate", "2026-06-02": "published"}
+    committed = markers.read_committed(spark, layout.curated_table(lake)).collect()
+    assert {r.run_date for r in committed} == {"2026-06-02"}

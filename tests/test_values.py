@@ -12,7 +12,7 @@ def test_amount_rule(spark):
         "NaN": ("nan", "nan"), " NaN": ("nan", "nan"), "nan": ("unparseable", None), "12.": ("unparseable", None),
         ".5": ("unparseable", None), "+5": ("unparseable", None), "1e5": ("unparseable", None),
         "\t5": ("unparseable", None), "12,50": ("unparseable", None), "$4.00": ("unparseable", None),
-        "1.2.3": ("unparseable", None), "": ("unparseable", None), "null": ("unparseable", None),
+        "5\n": ("unparseable", None), "1.2.3": ("unparseable", None), "": ("unparseable", None), "null": ("unparseable", None),
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "amount string")
     out = df.select("amount", values.amount_kind("amount").alias("k"), values.amount_value("amount").alias("v")).collect()
