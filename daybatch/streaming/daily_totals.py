@@ -3,27 +3,24 @@
 State is append-only: each micro-batch stores the survivors of its own rows
 per (dt, event_id) under partition (dt, batch). Because the survivor rule is a
 minimum, a key's current survivor is the minimum over its stored versions.
-A micro-batch therefore only looks up the previous survivors of the keys it
-carries (a scan of the touched dates' state filtered by the batch's keys, so
-no date is re-aggregated), and turns "old survivor out, new survivor in" into
-per-(dt, category) deltas of count, finite sum, non-null amounts and NaNs.
-
-Totals are stored as versions: the new totals of a touched date are written
-under partition (dt, version=batch id), computed from the latest version
-before this batch. A replayed batch reads the same inputs (state and totals
-strictly older than itself) and rewrites the same partitions, so a restart
-neither loses nor double-counts rows. Late files are more rows of their date;
-nothing is dropped for lateness.
+
+A micro-batch then sums the survivors of the dates it touched anew and
+replaces their totals. Amounts are only ever added, never taken back from a
+running total, so the totals stay as exact as those of the batch job. A
+replayed batch reads the same state (its own and older) and rewrites the same
+partitions, so a restart neither loses nor double-counts rows. Late files are
+more rows of their date; nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybatch import session
 from daybatch.functions.values import amount_value
+from daybatch.operators.aggregate import count_sum
 from daybatch.operators.dedup import dedup_by_key
 from daybatch.schemas import RAW_ZONE_SCHEMA
 from daybatch.sources import layout, partitions
@@ -31,25 +28,7 @@ from daybatch.sources.raw import CSV_READ_OPTIONS
 
 ROWS_SCHEMA = "file_path string, dt string, event_id string, category string, amount string, channel string"
 STATE_SCHEMA = "event_id string, category string, amount double, dt string, batch bigint"
-TOTALS_SCHEMA = (
-    "category string, cnt bigint, finite_sum double, amounts bigint, nans bigint, dt string, version bigint"
-)
-
-# Keys of one micro-batch small enough to ship to every task of the state scan.
-BROADCAST_KEYS = 5_000_000
-
-
-def _contribution(survivors: DataFrame, sign: int) -> DataFrame:
-    a = F.col("amount")
-    finite = a.isNotNull() & ~F.isnan(a)
-    return survivors.select(
-        "dt",
-        "category",
-        F.lit(sign).cast("long").alias("cnt"),
-        (F.when(finite, a).otherwise(F.lit(0.0)) * sign).alias("finite_sum"),
-        (F.when(a.isNotNull(), F.lit(sign)).otherwise(F.lit(0))).cast("long").alias("amounts"),
-        (F.when(F.isnan(a), F.lit(sign)).otherwise(F.lit(0))).cast("long").alias("nans"),
-    )
+TOTALS_SCHEMA = "category string, cnt bigint, total double, dt string"
 
 
 def _write(df: DataFrame, path: str, cols: tuple[str, ...]) -> None:
@@ -74,14 +53,6 @@ def _read_dates(spark: SparkSession, table: str, schema: str, dates: list[str] |
     return spark.read.schema(struct).option("basePath", table).parquet(*dirs)
 
 
-def _latest_totals(spark: SparkSession, totals: str, dates: list[str] | None, before: int | None) -> DataFrame:
-    t = _read_dates(spark, totals, TOTALS_SCHEMA, dates)
-    if before is not None:
-        t = t.where(F.col("version") < before)
-    latest = F.max("version").over(Window.partitionBy("dt"))
-    return t.withColumn("_latest", latest).where(F.col("version") == F.col("_latest")).drop("_latest")
-
-
 def _update(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, totals: str) -> None:
     typed = batch.select("dt", "event_id", "category", amount_value("amount").alias("amount"))
     fresh = dedup_by_key(typed, ["dt", "event_id"]).withColumn("batch", F.lit(batch_id).cast("long"))
@@ -90,32 +61,9 @@ def _update(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, to
     dates = sorted({st.path.rstrip("/").split("/")[-2].split("=", 1)[1] for st in written})
     if not dates:
         return
-    touched = _read_dates(spark, state, STATE_SCHEMA, dates)
-    mine = touched.where(F.col("batch") == batch_id)
-    n_keys = mine.count()
-    keys = mine.select("dt", "event_id")
-    earlier = touched.where(F.col("batch") < batch_id)
-    probe = F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
-    cond = [earlier["dt"] == probe["dt"], earlier["event_id"].eqNullSafe(probe["event_id"])]
-    before = dedup_by_key(earlier.join(probe, cond, "left_semi"), ["dt", "event_id"])
-    after = dedup_by_key(before.unionByName(mine.select("dt", "event_id", "category", "amount")), ["dt", "event_id"])
-    deltas = _contribution(before, -1).unionByName(_contribution(after, 1))
-    previous = _latest_totals(spark, totals, dates, batch_id).select(
-        "dt", "category", "cnt", "finite_sum", "amounts", "nans"
-    )
-    merged = (
-        previous.unionByName(deltas)
-        .groupBy("dt", "category")
-        .agg(
-            F.sum("cnt").alias("cnt"),
-            F.sum("finite_sum").alias("finite_sum"),
-            F.sum("amounts").alias("amounts"),
-            F.sum("nans").alias("nans"),
-        )
-        .where(F.col("cnt") > 0)
-        .withColumn("version", F.lit(batch_id).cast("long"))
-    )
-    _write(merged.hint("rebalance", "dt"), totals, ("dt", "version"))
+    touched = _read_dates(spark, state, STATE_SCHEMA, dates).drop("batch")
+    kept = dedup_by_key(touched, ["dt", "event_id"])
+    _write(count_sum(kept, ["dt", "category"]).hint("rebalance", "dt"), totals, ("dt",))
 
 
 def start(
@@ -165,7 +113,6 @@ def start_from_raw_zone(
 
 
 def read_results(spark: SparkSession, results: str) -> DataFrame:
-    """Current totals: the latest version of every date, as category, cnt, total, run_date."""
-    t = _latest_totals(spark, results, None, None)
-    total = F.when(F.col("nans") > 0, F.lit(float("nan"))).when(F.col("amounts") > 0, F.col("finite_sum"))
-    return t.select("category", "cnt", total.alias("total"), F.col("dt").alias("run_date"))
+    """Current totals of every date, as category, cnt, total, run_date."""
+    found = _read_dates(spark, results, TOTALS_SCHEMA, None)
+    return found.select("category", "cnt", "total", F.col("dt").alias("run_date"))

@@ -2,9 +2,11 @@
 
 The header verdict of each file comes from the zone listing (a stream-static
 join); rows of 'ok' files are written to the table partitioned by dt, and
-rejected files are recorded with their header. Both writes replace the
-partitions of the micro-batch's id, so a replayed batch rewrites the same
-files instead of adding copies.
+rejected files are recorded with their header, whether they have rows or not.
+A file that isn't listed yet can't be judged: the micro-batch fails before it
+writes anything, and a restart with a newer listing takes it up again. Both
+writes replace the partitions of the micro-batch's id, so a replayed batch
+rewrites the same files instead of adding copies.
 """
 
 from __future__ import annotations
@@ -22,17 +24,23 @@ TABLE_SCHEMA = "file_path string, event_id string, category string, amount doubl
 REJECT_SCHEMA = "file_path string, dt string, header string, verdict string, ingest_batch bigint"
 
 
+class UnlistedFileError(RuntimeError):
+    """Rows arrived of files that the zone listing doesn't have yet."""
+
+
 def _write_batch(batch: DataFrame, batch_id: int, verdicts: DataFrame, table: str, rejects: str) -> None:
-    judged = batch.join(verdicts.select("file_path", "header", "verdict"), "file_path", "left")
+    unlisted = batch.join(verdicts, "file_path", "left_anti").select("file_path").first()
+    if unlisted:
+        raise UnlistedFileError(f"not in the listing: {unlisted.file_path}; restart the stream with a newer listing")
     bid = F.lit(batch_id).cast("long").alias("ingest_batch")
-    ok = judged.where(F.col("verdict") == "ok").select(
+    ok = batch.join(verdicts.where(F.col("verdict") == "ok").select("file_path"), "file_path", "left_semi").select(
         "file_path", "event_id", "category", amount_value("amount").alias("amount"), "dt", bid
     )
+    recorded = read_rejects(batch.sparkSession, rejects).where(F.col("ingest_batch") < batch_id)
     bad = (
-        judged.where(F.col("verdict").isNull() | (F.col("verdict") != "ok"))
-        .select("file_path", "dt", "header", F.coalesce("verdict", F.lit("unlisted")).alias("verdict"))
-        .distinct()
-        .select("*", bid)
+        verdicts.where(F.col("verdict") != "ok")
+        .join(recorded, "file_path", "left_anti")
+        .select("file_path", "dt", "header", "verdict", bid)
     )
     for df, path, cols in ((ok, table, ("dt", "ingest_batch")), (bad, rejects, ("ingest_batch",))):
         (

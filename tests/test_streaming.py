@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from daybatch.operators import aggregate, tasklog
@@ -98,3 +100,25 @@ def test_daily_totals_follow_a_raw_csv_zone(spark, lake):
     zone = raw.read_raw_text(spark, lake)
     want = sorted(repr(tuple(r)) for r in aggregate.daily_aggregate_all_dates(zone).collect())
     assert got == want
+
+
+def test_daily_totals_stay_exact_after_a_large_amount_is_replaced(spark, lake):
+    first = spark.createDataFrame([("f1", "2026-06-01", "e1", "a", "100000000000000000", None), ("f1", "2026-06-01", "e2", "a", "0.5", None)], ROWS)
+    second = spark.createDataFrame([("f2", "2026-06-01", "e1", "a", "1", None)], ROWS)
+    for i, wave in enumerate((first, second)):
+        daily_totals._update(spark, wave, i, f"{lake}/state", f"{lake}/res")
+    assert [tuple(r) for r in daily_totals.read_results(spark, f"{lake}/res").collect()] == [("a", 2, 1.5, "2026-06-01")]
+
+
+def test_raw_ingest_takes_up_a_file_that_is_listed_late(spark, lake):
+    schema = "file_path string, dt string, file_name string, header string, size_bytes long"
+    late = spark.createDataFrame([("f1", "2026-06-01", "f1.csv", "event_id,category,amount", 10), ("f9", "2026-06-01", "f9.csv", None, 10)], schema)
+    args = (f"{lake}/t", f"{lake}/rej", f"{lake}/ckpt")
+    _rows(spark)[0].write.parquet(f"{lake}/in/wave-0")
+    with pytest.raises(StreamingQueryException, match="not in the listing: f1"):
+        raw_ingest.start(spark, f"{lake}/in/*", late.where("file_path = 'f9'"), *args).awaitTermination()
+    for _ in range(2):
+        raw_ingest.start(spark, f"{lake}/in/*", late, *args).awaitTermination()
+    assert [r.file_path for r in raw_ingest.read_table(spark, args[0]).collect()] == ["f1", "f1"]
+    # A rejected file is recorded although it has no rows.
+    assert [(r.file_path, r.verdict) for r in raw_ingest.read_rejects(spark, args[1]).collect()] == [("f9", "missing")]
