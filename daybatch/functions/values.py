@@ -44,9 +44,9 @@ def amount_value(c) -> Column:
 
 
 def amount_decimal(c) -> Column:
-    """The amount as DECIMAL(38,2) for exact sums; NaN and bad text give null."""
+    """The amount with ten decimals for exact sums, to be rounded once summed; NaN and bad text give null."""
     t = amount_text(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,2)"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
 
 
 def is_visible(file_name) -> Column:
@@ -76,8 +76,3 @@ def is_iso_date(c) -> Column:
     return t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & parsed.isNotNull() & (
         F.date_format(parsed, "yyyy-MM-dd") == t
     )
-
-
-def nulls_last_key(c) -> Column:
-    """Sort key that puts nulls after every value inside a struct comparison."""
-    return _col(c).isNull()

@@ -88,6 +88,28 @@ def daily_aggregate(rows: DataFrame, run_date: str, salt: int = 1) -> DataFrame:
     return tag_run_date(agg.select("category", "cnt", "total"), run_date)
 
 
+def monthly_category_totals(rows: DataFrame) -> DataFrame:
+    """Monthly totals per category that count an event once a month, on its earliest date.
+
+    Adding up daily totals counts an event again for every date it was resent
+    on; ``daily_cnt`` is that larger count. Rows without an id can't be matched
+    across dates and all stay. A category whose rows all count elsewhere stays
+    with cnt 0.
+    """
+    typed = rows.select("dt", "event_id", "category", amount_value("amount").alias("amount"))
+    daily = dedup_by_key(typed, ["dt", "event_id"]).withColumn("month", F.substring("dt", 1, 7))
+    has_id = F.col("event_id").isNotNull()
+    # An id's rows of a month are one per date, so a group is small; the many null ids are left out of it.
+    earliest = F.min("dt").over(Window.partitionBy("month", "event_id"))
+    marked = daily.where(has_id).withColumn("counts", F.col("dt") == earliest)
+    every = marked.unionByName(daily.where(~has_id).withColumn("counts", F.lit(True)))
+    return every.groupBy("month", "category").agg(
+        F.count_if("counts").alias("cnt"),
+        F.sum(F.when(F.col("counts"), F.col("amount"))).alias("total"),
+        F.count(F.lit(1)).alias("daily_cnt"),
+    )
+
+
 def exact_decimal_totals(rows: DataFrame) -> DataFrame:
     """As the all-dates aggregate, with totals summed exactly as DECIMAL(38,2)."""
     typed = rows.select(

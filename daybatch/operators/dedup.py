@@ -106,7 +106,7 @@ def duplicate_report(rows: DataFrame) -> DataFrame:
     """
     triples = rows.groupBy("dt", "event_id", "category", "amount").agg(
         F.count(F.lit(1)).alias("_copies"),
-        (amount_kind("amount") == F.lit("unparseable")).cast("long").alias("_bad"),
+        amount_kind("amount").eqNullSafe(F.lit("unparseable")).cast("long").alias("_bad"),
     )
     per_id = triples.groupBy("dt", "event_id").agg(
         F.sum("_copies").alias("_rows"),

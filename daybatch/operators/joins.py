@@ -1,8 +1,7 @@
-"""Joining a skewed fact table to a dimension.
+"""Joining raw rows to the metadata of their files.
 
-A dimension is broadcast only after its row count is checked against a
-limit; above it, the join stays a shuffle join, which adaptive execution
-splits when one key is hot (``spark.sql.adaptive.skewJoin.enabled``).
+The join is left plain: Spark broadcasts the smaller side if its size in bytes
+allows it, and adaptive execution splits a hot key of a shuffle join.
 """
 
 from __future__ import annotations
@@ -14,17 +13,10 @@ from pyspark.sql import functions as F
 
 from daybatch.functions.values import daily_cutoff
 
-# Rows of a dimension small enough to copy to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def join_dimension(
-    fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left", max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Equi-join ``fact`` to ``dim``, broadcasting ``dim`` only when its size is proven small."""
-    n = dim.count()
-    side = F.broadcast(dim) if n <= max_broadcast_rows else dim
-    return fact.join(side, list(on), how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Equi-join ``fact`` to ``dim``."""
+    return fact.join(dim, list(on), how)
 
 
 def join_file_metadata(rows: DataFrame, listing: DataFrame) -> DataFrame:

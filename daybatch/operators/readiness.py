@@ -84,6 +84,18 @@ def drifted_dates(listing: DataFrame) -> DataFrame:
     return header_verdicts(listing).where(F.col("verdict") != "ok").select("dt").distinct()
 
 
+def conversion_left_out(listing: DataFrame, rows: DataFrame) -> DataFrame:
+    """The drifted files that keep their dates out of the typed table, with the rows that each date misses.
+
+    A date is left out as a whole, so ``date_rows`` also counts the rows of its sound files.
+    """
+    drifted = header_verdicts(listing).where(F.col("verdict") != "ok")
+    per_date = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("_rows"))
+    return drifted.join(per_date, "dt", "left").select(
+        "dt", "file_path", "header", "verdict", F.coalesce("_rows", F.lit(0)).cast("long").alias("date_rows")
+    )
+
+
 def late_file_report(listing: DataFrame, rows: DataFrame) -> DataFrame:
     """Data files landed after 02:00 of the day after their date, with their row counts."""
     cutoff = daily_cutoff("dt")

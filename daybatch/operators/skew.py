@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,59 +159,27 @@ def sampled_category_shares(
     return per_cat.withColumn("est_share", F.col("sample_rows") / F.sum("sample_rows").over(per_date))
 
 
-# Counters per date kept by the frequency summary: with k counters a count is
-# underestimated by at most n / (k + 1).
-HOT_KEY_COUNTERS = 400
+# Categories a date's frequency summary tracks: a count is off by less than a thousandth of the date's rows.
+TRACKED_KEYS = 10_000
 
 
-def _misra_gries(batches, k: int):
-    """Frequent-items summary per date over one partition, merged batch by batch.
-
-    Also emits the partition's exact row count per date (``is_total``), so
-    the shares need no second scan.
-    """
-    summaries: dict = {}
-    totals: dict = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        for dt, n in pdf.groupby("dt").size().items():
-            totals[dt] = totals.get(dt, 0) + int(n)
-        counts = pdf.groupby(["dt", "category"], dropna=False).size()
-        for (dt, cat), n in counts.items():
-            cat = None if (isinstance(cat, float) and pd.isna(cat)) else cat
-            s = summaries.setdefault(dt, {})
-            s[cat] = s.get(cat, 0) + int(n)
-        for dt, s in summaries.items():
-            if len(s) > k:
-                cut = sorted(s.values(), reverse=True)[k]
-                summaries[dt] = {c: v - cut for c, v in s.items() if v > cut}
-    out = [(dt, cat, n, False) for dt, s in summaries.items() for cat, n in s.items()]
-    out += [(dt, None, n, True) for dt, n in totals.items()]
-    yield pd.DataFrame(out, columns=["dt", "category", "n", "is_total"])
-
-
-def approx_hot_keys(rows: DataFrame, share: float = 0.01, counters: int = HOT_KEY_COUNTERS) -> DataFrame:
+def approx_hot_keys(rows: DataFrame, share: float = 0.01, tracked: int = TRACKED_KEYS) -> DataFrame:
     """Categories holding more than ``share`` of their date's rows, from a frequency summary.
 
-    Each task keeps at most ``counters`` counters per date (Misra-Gries);
-    summaries merge by summing, so an estimate is low by at most rows /
-    (counters + 1). A category is listed when its estimate reaches
-    share - that bound, so every category above ``share`` appears. One pass
-    over the rows yields both the summaries and the exact rows per date.
+    Only summaries of at most ``tracked`` categories are shuffled. They never
+    underestimate a count, so every category above ``share`` appears, and at
+    most 1 / share can.
     """
-    k = counters
-    summary = rows.select("dt", "category").mapInPandas(
-        lambda it: _misra_gries(it, k), "dt string, category string, n long, is_total boolean"
+    summary = rows.groupBy("dt").agg(
+        F.expr(f"approx_top_k(category, {min(tracked, int(2 / share))}, {tracked})").alias("_top"),
+        F.count(F.lit(1)).alias("_total"),
     )
-    merged = summary.groupBy("dt", "category", "is_total").agg(F.sum("n").alias("n"))
-    totals = merged.where(F.col("is_total")).select("dt", F.col("n").alias("_total"))
-    counts = merged.where(~F.col("is_total")).select("dt", "category", F.col("n").alias("est_rows"))
-    slack = share - 1.0 / (k + 1)
-    return (
-        counts.join(totals, "dt")
-        .where(F.col("est_rows") >= F.col("_total") * F.lit(slack))
-        .select("dt", "category", "est_rows", (F.col("est_rows") / F.col("_total")).alias("est_share"))
+    found = summary.select("dt", "_total", F.explode("_top").alias("_key"))
+    return found.where(F.col("_key.count") > F.col("_total") * F.lit(share)).select(
+        "dt",
+        F.col("_key.item").alias("category"),
+        F.col("_key.count").alias("est_rows"),
+        (F.col("_key.count") / F.col("_total")).alias("est_share"),
     )
 
 
@@ -227,11 +194,12 @@ def approx_distinct_events(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     Each task builds one sketch per group and only sketches are shuffled,
     never ids. The sketch keeps an exact list of hashed ids while a group is
     small and switches to registers only when it grows, so small groups are
-    counted exactly and large ones within the sketch's error.
+    counted exactly and large ones within the sketch's error. It is fed hashes,
+    as it passes over empty text.
     """
     return (
         rows.groupBy("dt", "category")
-        .agg(F.hll_sketch_agg("event_id", lg_k).alias("_sketch"), F.count("event_id").alias("_ids"))
+        .agg(F.hll_sketch_agg(F.when(F.col("event_id").isNotNull(), F.xxhash64("event_id")), lg_k).alias("_sketch"), F.count("event_id").alias("_ids"))
         .where(F.col("_ids") > 0)
         .select("dt", "category", F.hll_sketch_estimate("_sketch").alias("approx_ids"))
     )

@@ -54,16 +54,19 @@ def aggregate_to_staging(spark: SparkSession, zone: RawZone, lake: str, run_date
 
 def validate_staged_date(spark: SparkSession, lake: str, run_date: str, max_null_rate: float = 0.0) -> DataFrame:
     """The gate's one-row report for staged date D."""
-    staged = partitions.read_partition(spark, layout.staging_table(lake), run_date)
+    staged = partitions.read_stored(spark, layout.staging_table(lake), run_date)
     return quality.validate_date(spark, staged, run_date, max_null_rate)
 
 
-def gate_or_raise(report: DataFrame) -> None:
-    row = report.first()
+def require_valid(spark: SparkSession, lake: str, run_date: str, max_null_rate: float = 0.0) -> DataFrame:
+    """The gate's report of staged date D; raises when the gate fails, naming any missing columns."""
+    report = validate_staged_date(spark, lake, run_date, max_null_rate)
     try:
-        quality.raise_if_failed(row)
+        quality.require_columns(partitions.read_stored(spark, layout.staging_table(lake), run_date))
+        quality.raise_if_failed(report.first())
     except quality.QualityError as e:
         raise StepFailed("validate_staged_date", str(e)) from e
+    return report
 
 
 def publish_date(spark: SparkSession, lake: str, run_date: str) -> DataFrame:
@@ -99,7 +102,7 @@ def daily_run(
     """
     ensure_ready(spark, zone, run_date)
     aggregate_to_staging(spark, zone, lake, run_date, salt)
-    gate_or_raise(validate_staged_date(spark, lake, run_date, max_null_rate))
+    require_valid(spark, lake, run_date, max_null_rate)
     return publish_date(spark, lake, run_date)
 
 

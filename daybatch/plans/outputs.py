@@ -41,11 +41,6 @@ def write_raw_slice(spark: SparkSession, root: str, run_date: str = "2025-10-02"
     return raw.read_slice_text(spark, lake, run_date)
 
 
-SIZED_SCHEMA = (
-    "file_path string, event_id string, category string, amount string, channel string, dt string"
-)
-
-
 def size_output(spark: SparkSession, root: str, max_rows: int = 1_000_000, table: str | None = None) -> DataFrame:
     """Write all event rows partitioned by dt in the fewest files of at most ``max_rows`` rows."""
     table = _out(spark, table, "sized")
@@ -89,5 +84,5 @@ def raw_slices_to_parquet(spark: SparkSession, root: str, table: str | None = No
     zone = RawZone(listing=listing, rows=load(spark, root, "event_rows"))
     written, left_out = ranges.raw_slices_to_parquet(spark, zone, table)
     drifted = header_verdicts(listing).where(F.col("verdict") != "ok").join(left_out, "dt", "left_semi")
-    drifted.repartition(1).write.mode("overwrite").parquet(f"{table}-left-out")
+    drifted.write.mode("overwrite").parquet(f"{table}-left-out")
     return written

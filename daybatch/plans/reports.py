@@ -37,11 +37,10 @@ def require_clean_headers(listing: DataFrame, dates: list[str]) -> None:
         readiness.header_verdicts(listing.where(F.col("dt").isin(dates)))
         .where(F.col("verdict") != "ok")
         .select("file_path", "verdict")
-        .limit(20)
         .collect()
     )
     if bad:
-        raise HeaderDriftError(f"header drift in {[(r.file_path, r.verdict) for r in bad]}")
+        raise HeaderDriftError(f"header drift in {len(bad)} files: {[(r.file_path, r.verdict) for r in bad]}")
 
 
 # --- raw zone listing -------------------------------------------------------
@@ -59,6 +58,10 @@ def check_header(spark: SparkSession, root: str) -> DataFrame:
     return readiness.header_verdicts(_listing(spark, root))
 
 
+def raw_conversion_left_out(spark: SparkSession, root: str) -> DataFrame:
+    return readiness.conversion_left_out(_listing(spark, root), _rows(spark, root))
+
+
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     return readiness.late_file_report(_listing(spark, root), _rows(spark, root))
 
@@ -151,6 +154,10 @@ def top_categories(spark: SparkSession, root: str) -> DataFrame:
     return aggregate.top_categories(aggregate.daily_aggregate_all_dates(_rows(spark, root)))
 
 
+def monthly_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    return aggregate.monthly_category_totals(_rows(spark, root))
+
+
 def exact_decimal_totals(spark: SparkSession, root: str) -> DataFrame:
     return aggregate.exact_decimal_totals(_rows(spark, root))
 
@@ -193,10 +200,6 @@ def sampled_category_shares(spark: SparkSession, root: str, fraction: float = 0.
     return skew.sampled_category_shares(rows, fraction, seed, ["_file", "_row"])
 
 
-def word_count_table(spark: SparkSession, root: str) -> DataFrame:
-    return aggregate.word_count(load(spark, root, "text_lines"))
-
-
 # --- staged and curated tables ----------------------------------------------
 
 

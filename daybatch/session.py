@@ -82,27 +82,14 @@ def glob(spark: SparkSession, pattern: str) -> list[FileStatus]:
     ]
 
 
-def list_dir(spark: SparkSession, path: str) -> list[FileStatus]:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [
-        FileStatus(
-            path=str(s.getPath().toString()),
-            name=str(s.getPath().getName()),
-            size=int(s.getLen()),
-            mtime_ms=int(s.getModificationTime()),
-            is_dir=bool(s.isDirectory()),
-        )
-        for s in fs.listStatus(hpath)
-    ]
-
-
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, read through Hadoop (handles compression-free files)."""
+    """The first line of a text file, read through Hadoop, decompressed by its extension."""
     jvm = spark.sparkContext._jvm
     fs, hpath = _fs(spark, path)
     stream = fs.open(hpath)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(hpath)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         line = reader.readLine()

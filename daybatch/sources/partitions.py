@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,6 +34,14 @@ def read_partition(
     return read_table(spark, table, schema).where(F.col(column) == F.lit(value))
 
 
+def read_stored(spark: SparkSession, table: str, value: str, column: str = "run_date") -> DataFrame:
+    """Rows of one partition under the columns that its own files hold, so a missing column is seen."""
+    folder = layout.partition_dir(table, value, column)
+    if not session.glob(spark, f"{folder}/*.parquet"):
+        return read_partition(spark, table, value, column)
+    return spark.read.parquet(folder).withColumn(column, F.lit(value))
+
+
 def replace_partition(df: DataFrame, table: str, value: str, column: str = "run_date", files: int = 1) -> None:
     """Replace one partition folder with ``df`` (which may be empty).
 
@@ -133,7 +139,3 @@ def file_sizes(spark: SparkSession, table: str, column: str, schema: StructType)
         F.count(F.lit(1)).alias("files"),
         F.max("_rows").alias("max_file_rows"),
     )
-
-
-def ceil_files(rows: int, max_rows: int) -> int:
-    return max(1, math.ceil(rows / max_rows))

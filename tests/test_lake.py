@@ -1,11 +1,13 @@
 """Lake behaviour: CSV fidelity, header drift, partition replacement, markers, runs."""
 
 import datetime
+import gzip
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from daybatch import cli
 from daybatch.operators import readiness
 from daybatch.plans import daily, ranges
 from daybatch.schemas import AGG_SCHEMA
@@ -261,3 +263,27 @@ def test_backfill_does_not_publish_what_an_earlier_run_staged(spark, lake):
     assert {r.run_date: r.status for r in report} == {"2026-06-01": "failed_gate", "2026-06-02": "published"}
     committed = markers.read_committed(spark, layout.curated_table(lake)).collect()
     assert {r.run_date for r in committed} == {"2026-06-02"}
+
+
+def test_line_breaks_in_text_survive_the_raw_zone(spark, lake):
+    rows = [("2026-06-01", "a\nb", "x\r\ny", "1"), ("2026-06-01", "c\rd", "\n", "2"), ("2026-06-01", "e", "z\n", "3")]
+    raw.land_raw(spark.createDataFrame(rows, ROWS), lake)
+    back = raw.read_raw_text(spark, lake).select("dt", "event_id", "category", "amount")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_compressed_slices_are_listed_with_their_header(spark, lake):
+    folder = os.path.join(lake, "raw/events/dt=2026-06-01")
+    os.makedirs(folder)
+    with gzip.open(f"{folder}/a.csv.gz", "wt") as f:
+        f.write("event_id,category,amount\ne1,a,2\n")
+    zone = raw.RawZone.from_lake(spark, lake, ["2026-06-01"])
+    assert [r.header for r in zone.listing.collect()] == ["event_id,category,amount"]
+    assert [(r.event_id, r.amount) for r in zone.rows.collect()] == [("e1", "2")]
+
+
+def test_a_staged_date_without_a_column_fails_the_gate(spark, lake, capsys):
+    folder = os.path.join(lake, "staging/agg_by_category/run_date=2026-06-01")
+    spark.createDataFrame([("a", 1)], "category string, cnt long").write.parquet(folder)
+    assert cli.run(["validate", "--lake", lake, "--run-date", "2026-06-01"], spark) == 1
+    assert "total" in capsys.readouterr().err

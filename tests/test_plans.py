@@ -31,15 +31,17 @@ def test_daily_aggregate_pushes_the_date_and_stays_in_the_jvm(spark, lake):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_dimension_broadcast_only_under_the_size_limit(spark, lake):
+def test_dimension_broadcast_follows_its_size_in_bytes(spark, lake):
     rows = _raw(spark, f"{lake}/rows")
     dim = spark.createDataFrame([(f"f{i}", f"h{i}") for i in range(3)], "file_path string, header string")
+    dim.write.parquet(f"{lake}/dim")
+    dim = spark.read.parquet(f"{lake}/dim")
     assert "BroadcastHashJoin" in _plan(joins.join_dimension(rows, dim, ["file_path"]))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        fallback = joins.join_dimension(rows, dim, ["file_path"], max_broadcast_rows=2)
-        assert "BroadcastHashJoin" not in _plan(fallback)
-        assert fallback.count() == 40
+        shuffled = joins.join_dimension(rows, dim, ["file_path"])
+        assert "BroadcastHashJoin" not in _plan(shuffled)
+        assert shuffled.count() == 40
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

@@ -1,9 +1,11 @@
 """The amount typing rule, visible-object test, ISO dates and the daily cut-off."""
 
 import datetime
+import decimal
 import math
 
 from daybatch.functions import values
+from daybatch.operators import aggregate, dedup, skew
 
 
 def test_amount_rule(spark):
@@ -27,7 +29,30 @@ def test_amount_rule(spark):
         else:
             assert r.v == value, r.amount
     (d,) = spark.createDataFrame([("0.10",)], "amount string").select(values.amount_decimal("amount").alias("d")).collect()
-    assert str(d.d) == "0.10"
+    assert d.d == decimal.Decimal("0.10")
+
+
+def test_exact_totals_round_only_the_sum(spark):
+    rows = spark.createDataFrame([("d", "a", "x", "0.005"), ("d", "b", "x", "0.005")], "dt string, event_id string, category string, amount string")
+    assert aggregate.exact_decimal_totals(rows).first().total == decimal.Decimal("0.01")
+
+
+def test_all_null_amounts_are_no_bad_amounts(spark):
+    rows = spark.createDataFrame([("d", "a", "x", None)], "dt string, event_id string, category string, amount string")
+    assert dedup.duplicate_report(rows).first().bad_amounts == 0
+
+
+def test_an_empty_id_counts_as_an_id(spark):
+    rows = spark.createDataFrame([("d", "x", ""), ("d", "x", None), ("d", "y", None)], "dt string, category string, event_id string")
+    assert [tuple(r) for r in skew.approx_distinct_events(rows).collect()] == [("d", "x", 1)]
+
+
+def test_a_resent_event_counts_once_a_month(spark):
+    rows = [("2026-06-01", "e", "a", "1"), ("2026-06-02", "e", "b", "2"), ("2026-07-01", "e", "a", "4"), ("2026-06-02", None, "a", "8"), ("2026-06-03", None, "a", "16")]
+    out = aggregate.monthly_category_totals(spark.createDataFrame(rows, "dt string, event_id string, category string, amount string"))
+    assert {(r.month, r.category): (r.cnt, r.total, r.daily_cnt) for r in out.collect()} == {
+        ("2026-06", "a"): (3, 25.0, 3), ("2026-06", "b"): (0, None, 1), ("2026-07", "a"): (1, 4.0, 1)
+    }
 
 
 def test_visibility_iso_dates_and_cutoff(spark):
