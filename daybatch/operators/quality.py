@@ -100,7 +100,8 @@ def gate_report(
     'zero_rows'. A table missing a required column fails every date.
     """
     missing = missing_columns(staged)
-    if dates is None:
+    every_date = dates is None
+    if every_date and missing:
         dates = staged.select("run_date").distinct() if "run_date" in staged.columns else spark.createDataFrame(
             [], "run_date string"
         )
@@ -115,12 +116,13 @@ def gate_report(
     metrics = staged.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("category").isNull()).alias("_nulls")
     )
-    joined = dates.join(metrics, "run_date", "left").select(
+    judged = metrics if every_date else dates.join(metrics, "run_date", "left")
+    judged = judged.select(
         "run_date", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "_nulls"
     )
     rate = F.when(F.col("rows") > 0, F.col("_nulls") / F.col("rows")).cast("double")
     failed = F.when(F.col("rows") == 0, F.lit("zero_rows")).when(rate > F.lit(max_null_rate), F.lit("null_rate"))
-    return joined.select(
+    return judged.select(
         "run_date",
         "rows",
         rate.alias("null_rate"),

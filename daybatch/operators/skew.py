@@ -18,26 +18,25 @@ from daybatch.operators.aggregate import salt_bucket
 FINE_BUCKETS = 64
 
 
-def _uniform(seed: int, key) -> F.Column:
-    """A draw in [0, 1) from the MD5 of seed and key: the same for any cluster size."""
-    h = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
-
-
 def generate_skewed(spark: SparkSession, rows: int, hot_fraction: float = 0.9, num_cold: int = 200) -> DataFrame:
     """``rows`` events with unique ids e<n>; a ``hot_fraction`` share is category 'hot'.
 
     The rest spread over cold_0 .. cold_<num_cold-1>; amounts are uniform on
-    0 to 100 with two decimals. Draws hash the id with a seed, so the data do
-    not depend on the partition count.
+    0 to 100 with two decimals. All of an event follows from one hash of its
+    number, so the data do not depend on the partition count.
     """
-    idx = F.col("id")
-    hot = _uniform(42, idx) < F.lit(hot_fraction)
-    cold = F.concat(F.lit("cold_"), F.floor(_uniform(7, idx) * num_cold).cast("int").cast("string"))
+    digest = F.xxhash64("id")
+
+    def draw(below: int, part: int) -> F.Column:
+        """An integer from 0 up to ``below``, from the part-th 21 bits of the hash."""
+        bits = F.shiftrightunsigned(digest, 21 * part).bitwiseAND(F.lit((1 << 21) - 1))
+        return F.shiftright(bits * below, 21)
+
+    hot = draw(1_000_000, 0) < round(hot_fraction * 1_000_000)
     return spark.range(rows).select(
-        F.concat(F.lit("e"), idx.cast("string")).alias("event_id"),
-        F.when(hot, F.lit("hot")).otherwise(cold).alias("category"),
-        F.round(_uniform(13, idx) * 100, 2).alias("amount"),
+        F.format_string("e%d", "id").alias("event_id"),
+        F.when(hot, "hot").otherwise(F.format_string("cold_%d", draw(num_cold, 1))).alias("category"),
+        (draw(10_001, 2) / 100).alias("amount"),
     )
 
 

@@ -7,7 +7,7 @@ aggregation over task-end events. Exact medians use Spark's ``median``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybatch.functions.logs import app_id_from_path, parse_event
@@ -43,14 +43,18 @@ def task_ends(lines: DataFrame) -> DataFrame:
     )
 
 
-def skew_from_tasks(tasks: DataFrame) -> DataFrame:
-    """Per stage attempt: tasks, max and median of duration and shuffle read, and their ratios."""
+def skew_from_tasks(tasks: DataFrame, *more: Column) -> DataFrame:
+    """Per stage attempt: tasks, max and median of duration and shuffle read, and their ratios.
+
+    ``more`` aggregates, one column each, are computed in the same pass and come last.
+    """
     agg = tasks.groupBy("app_id", "stage_id", "stage_attempt").agg(
         F.count(F.lit(1)).alias("tasks"),
         F.max("duration_ms").alias("max_ms"),
         F.median("duration_ms").cast("double").alias("median_ms"),
         F.max("shuffle_read").alias("max_read"),
         F.median("shuffle_read").cast("double").alias("median_read"),
+        *more,
     )
     return agg.select(
         "app_id",
@@ -63,6 +67,7 @@ def skew_from_tasks(tasks: DataFrame) -> DataFrame:
         "max_read",
         "median_read",
         F.when(F.col("median_read") != 0, F.col("max_read") / F.col("median_read")).alias("read_ratio"),
+        *agg.columns[8:],
     )
 
 
@@ -72,20 +77,15 @@ def task_skew_report(lines: DataFrame) -> DataFrame:
 
 def straggler_stages(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Stages whose longest task exceeds ``threshold`` times the median, with that task and executor."""
-    tasks = task_ends(lines)
-    skew = skew_from_tasks(tasks).where(F.col("duration_ratio") > F.lit(threshold))
-    longest = tasks.groupBy("app_id", "stage_id", "stage_attempt").agg(
-        F.min(F.struct((-F.col("duration_ms")).alias("neg"), F.col("task_id").alias("t"), F.col("executor_id").alias("x"))).alias(
-            "_s"
-        )
-    )
-    return skew.join(longest, ["app_id", "stage_id", "stage_attempt"]).select(
+    order = F.struct((-F.col("duration_ms")).alias("negated"), "task_id", "executor_id")
+    skew = skew_from_tasks(task_ends(lines), F.min(order).alias("longest"))
+    return skew.where(F.col("duration_ratio") > F.lit(threshold)).select(
         "app_id",
         "stage_id",
         "stage_attempt",
         "duration_ratio",
-        F.col("_s.t").alias("straggler_task"),
-        F.col("_s.x").alias("straggler_executor"),
+        F.col("longest.task_id").alias("straggler_task"),
+        F.col("longest.executor_id").alias("straggler_executor"),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybatch import cli
-from daybatch.operators import readiness
+from daybatch.operators import quality, readiness
 from daybatch.plans import daily, ranges
 from daybatch.schemas import AGG_SCHEMA
 from daybatch.sources import layout, markers, partitions, raw
@@ -287,3 +287,32 @@ def test_a_staged_date_without_a_column_fails_the_gate(spark, lake, capsys):
     spark.createDataFrame([("a", 1)], "category string, cnt long").write.parquet(folder)
     assert cli.run(["validate", "--lake", lake, "--run-date", "2026-06-01"], spark) == 1
     assert "total" in capsys.readouterr().err
+
+
+def test_direct_run_writes_but_marks_only_what_passes(spark, lake):
+    days = ["2026-06-01", "2026-06-02"]
+    zone = _zone(spark, [(days[0], "e1", "a", "1"), (days[0], "e2", "a", "2.5"), (days[1], "e3", None, "3")], days)
+    written, report = daily.daily_run_direct(spark, zone, lake, days[0])
+    assert [tuple(r) for r in written.collect()] == [("a", 2, 3.5, days[0])]
+    assert report.first()["passed"]
+    written, report = daily.daily_run_direct(spark, zone, lake, days[1])
+    assert [tuple(r) for r in written.collect()] == [(None, 1, 3.0, days[1])]
+    assert report.first()["failed_check"] == "null_rate"
+    marked = markers.list_markers(spark, layout.curated_table(lake)).collect()
+    assert [r.run_date for r in marked] == [days[0]]
+
+
+def test_merge_replaces_only_dates_that_pass(spark, lake):
+    old = [("old", 9, 9.0, d) for d in ("2026-06-01", "2026-06-02", "2026-06-03")]
+    new = [("a", 1, 1.0, "2026-06-01"), ("b", 2, None, "2026-06-01"), (None, 1, 1.0, "2026-06-02"), ("c", 1, 1.0, "2026-6-4")]
+    partitions.overwrite_partitions(_agg(spark, old), layout.curated_table(lake))
+    partitions.overwrite_partitions(_agg(spark, new), layout.staging_table(lake))
+    merged = ranges.merge_staged_into_curated(spark, lake)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(new[:2] + old[1:], key=repr)
+
+
+def test_gate_groups_the_staged_rows_once(spark, lake):
+    partitions.overwrite_partitions(_agg(spark, [("a", 1, 1.0, "2026-06-01")]), layout.staging_table(lake))
+    report = quality.gate_report(spark, partitions.read_table(spark, layout.staging_table(lake)))
+    assert [tuple(r) for r in report.collect()] == [("2026-06-01", 1, 0.0, True, None)]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1

@@ -1,5 +1,6 @@
 """Streaming jobs: restarts from the checkpoint give the batch result, with no file twice."""
 
+import datetime
 import json
 import os
 
@@ -8,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from daybatch.operators import aggregate, tasklog
-from daybatch.streaming import daily_totals, raw_ingest, skew_monitor
+from daybatch.schemas import LISTING_SCHEMA, MARKER_SCHEMA
+from daybatch.streaming import daily_totals, late_alerts, raw_ingest, skew_monitor
 
 ROWS = "file_path string, dt string, event_id string, category string, amount string, channel string"
 
@@ -122,3 +124,20 @@ def test_raw_ingest_takes_up_a_file_that_is_listed_late(spark, lake):
     assert [r.file_path for r in raw_ingest.read_table(spark, args[0]).collect()] == ["f1", "f1"]
     # A rejected file is recorded although it has no rows.
     assert [(r.file_path, r.verdict) for r in raw_ingest.read_rejects(spark, args[1]).collect()] == [("f9", "missing")]
+
+
+def test_late_alerts_count_files_landed_after_the_marker(spark, lake):
+    def at(hour):
+        return datetime.datetime(2026, 6, 2, hour)
+
+    marked = spark.createDataFrame([("m", "2026-06-01", 0, 1, at(3))], MARKER_SCHEMA)
+    waves = [
+        [("a", "2026-06-01", "a.csv", "h", 10, 1, at(1)), ("b", "2026-06-01", "b.csv", "h", 20, 2, at(5))],
+        [("c", "2026-06-01", "c.csv", "h", 30, 3, at(4)), ("d", "2026-06-01", "_d", None, 5, 4, at(6)), ("e", "2026-06-02", "e.csv", "h", 7, 5, at(9))],
+    ]
+    source, alerts, requests, ckpt = (os.path.join(lake, p) for p in ("in", "alerts", "requests", "ckpt"))
+    for i, files in enumerate(waves):
+        spark.createDataFrame(files, LISTING_SCHEMA).write.parquet(f"{source}/wave-{i}")
+        late_alerts.start(spark, f"{source}/*", marked, alerts, requests, ckpt).awaitTermination()
+    got = [tuple(r) for r in late_alerts.read_alerts(spark, alerts).collect()]
+    assert got == [("2026-06-01", 2, 50, at(4), at(3))]
