@@ -11,15 +11,6 @@ RAW_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in
 # The same fields with the zone's partition column, the logical date as text.
 RAW_ZONE_SCHEMA = T.StructType(RAW_TEXT_SCHEMA.fields + [T.StructField("dt", T.StringType(), True)])
 
-# Typed raw events, as the daily jobs see them.
-EVENTS_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.StringType(), True),
-        T.StructField("category", T.StringType(), True),
-        T.StructField("amount", T.DoubleType(), True),
-    ]
-)
-
 # The daily aggregate stored in staging and curated, partitioned by run_date.
 AGG_SCHEMA = T.StructType(
     [
@@ -29,7 +20,6 @@ AGG_SCHEMA = T.StructType(
         T.StructField("run_date", T.StringType(), True),
     ]
 )
-AGG_COLUMNS = tuple(f.name for f in AGG_SCHEMA.fields)
 
 # A listing of raw objects: one row per object under raw/events/dt=*/.
 LISTING_SCHEMA = T.StructType(

@@ -42,16 +42,16 @@ def read_stored(spark: SparkSession, table: str, value: str, column: str = "run_
     return spark.read.parquet(folder).withColumn(column, F.lit(value))
 
 
-def replace_partition(df: DataFrame, table: str, value: str, column: str = "run_date", files: int = 1) -> None:
+def replace_partition(df: DataFrame, table: str, value: str, column: str = "run_date") -> None:
     """Replace one partition folder with ``df`` (which may be empty).
 
     Overwriting the folder itself clears rows left by an earlier run even when
     the new result is empty, and removes a marker inside it before any new
-    data is written.
+    data is written. Adaptive execution sizes the files.
     """
     (
         df.drop(column)
-        .repartition(files)
+        .hint("rebalance")
         .write.mode("overwrite")
         .options(**NO_COMMIT_FILE)
         .parquet(layout.partition_dir(table, value, column))

@@ -8,45 +8,19 @@ replaces the small result table with the complete current figures.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybatch.operators.tasklog import task_ends
+from daybatch.operators.tasklog import skew_from_tasks, task_ends
 
 LINES_SCHEMA = "log_path string, line_no bigint, line string"
 
 
-def _figures(tasks: DataFrame) -> DataFrame:
-    return tasks.groupBy("app_id", "stage_id", "stage_attempt").agg(
-        F.count(F.lit(1)).alias("tasks"),
-        F.max("duration_ms").alias("max_ms"),
-        F.median("duration_ms").cast("double").alias("median_ms"),
-        F.max("shuffle_read").alias("max_read"),
-        F.median("shuffle_read").cast("double").alias("median_read"),
-    )
-
-
-def _with_ratios(df: DataFrame) -> DataFrame:
-    return df.select(
-        "app_id",
-        "stage_id",
-        "stage_attempt",
-        "tasks",
-        "max_ms",
-        "median_ms",
-        F.when(F.col("median_ms") != 0, F.col("max_ms") / F.col("median_ms")).alias("duration_ratio"),
-        "max_read",
-        "median_read",
-        F.when(F.col("median_read") != 0, F.col("max_read") / F.col("median_read")).alias("read_ratio"),
-    )
-
-
 def start(spark: SparkSession, source: str, results: str, checkpoint: str) -> StreamingQuery:
     lines = spark.readStream.schema(LINES_SCHEMA).parquet(source)
-    figures = _figures(task_ends(lines))
+    figures = skew_from_tasks(task_ends(lines))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _with_ratios(batch).repartition(1).write.mode("overwrite").parquet(results)
+        batch.hint("rebalance").write.mode("overwrite").parquet(results)
 
     return (
         figures.writeStream.outputMode("complete")
