@@ -58,3 +58,22 @@ def test_without_a_language_the_counts_decide(spark):
     rows = quality.judged(documents(spark, ["a b c d e f g h i j k l", "a b"], [None, None])).collect()
     assert {r.doc_id: r.kept for r in rows} == {0: True, 1: False}
     assert quality.judged(documents(spark, [])).count() == 0
+
+
+def test_few_common_words_are_not_enough_beside_a_language_without_spaces(spark):
+    rnd = random.Random(11)
+    # Made-up texts: a language with long common words, one that hardly repeats a word, and random letters.
+    common = ["because", "together", "themselves", "of", "the", "and"]
+
+    def letters(alphabet):
+        return "".join(rnd.choices(alphabet, k=8))
+
+    def text(share, alphabet="abcdefghij", size=150):
+        return " ".join(rnd.choice(common) if rnd.random() < share else letters(alphabet) for _ in range(size))
+
+    plain, unspaced = [text(0.4) for _ in range(60)], [text(0, "世界人口水火山川") for _ in range(30)]
+    junk = [text(0), *[" ".join([*rnd.choices(common, k=5), *[letters("abcdefghij") for _ in range(145)]]) for _ in range(9)]]
+    table = documents(spark, plain + unspaced + junk, ["en"] * 60 + ["xx"] * 30 + ["en"] * 5 + [None] * 5)
+    kept = {r.doc_id: r.kept for r in quality.judged(table).collect()}
+    assert [kept[i] for i in range(100)] == [True] * 90 + [False] * 10
+    assert {"because", "together", "themselves"} & set(quality.common_words(table)["en"])
