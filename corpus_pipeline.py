@@ -11,6 +11,9 @@ from daybatch.llm import language, mixing, packing, repeats, simhash
 from daybatch.llm.shared import saved
 from daybatch.sources.tables import load
 
+#: Fewest bytes of a repeated passage; more than 50 ordinary words take up more.
+PASSAGE = 256
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return language.in_known_languages(docs)
@@ -21,7 +24,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return repeats.without_repeated_passages(docs)
+    return repeats.without_repeated_passages(docs, PASSAGE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
