@@ -120,10 +120,11 @@ def close_fingerprints(bits: DataFrame, distance: int = 2, list_length: int = LI
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """(doc_id, bits, component_id): the documents' fingerprints and groups of near-duplicates.
+    """(doc_id, bits, component_id, component): the documents' fingerprints and groups of near-duplicates.
 
     component_id is the smallest doc_id that is reachable over fingerprints at
-    most ``distance`` bits apart, the document's own included. Null and empty
+    most ``distance`` bits apart, the document's own included; component tells
+    groups apart that have the same smallest doc_id. Null and empty
     texts have fingerprint 0 and are linked like any other; a null doc_id is
     passed over in naming a group; every row of ``documents`` gives a row;
     columns other than doc_id and text aren't read.
@@ -135,21 +136,31 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
     member = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left").select("bits", "first_id", group.alias("component"))
     named = saved(member, "members")
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(named.join(first, "component").select("bits", "component_id"), "bits").select(
-        "doc_id", "bits", "component_id"
+    return marked.join(named.join(first, "component").select("bits", "component_id", "component"), "bits").select(
+        "doc_id", "bits", "component_id", "component"
     )
 
 
 def one_of_each(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The documents with one of each group of near-duplicates, that with the smallest doc_id.
 
-    Of rows with the same doc_id one stays; a document without a doc_id has no
-    name to be compared by and stays.
+    Different texts with the same doc_id are separate documents. Of a group's
+    rows with the smallest doc_id that with the smallest fingerprint stays, then
+    that with the smallest values. A document without a doc_id has no name to be
+    compared by and stays.
     """
-    found = near_duplicates(documents.filter("doc_id is not null"), shingle, distance)
-    kept = found.filter("doc_id = component_id").select("doc_id").distinct()
-    named = documents.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(documents.columns).union(documents.filter("doc_id is null"))
+    named = documents.filter("doc_id is not null")
+    found = saved(near_duplicates(named, shingle, distance), "near-duplicates")
+    first = found.filter("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("bits").alias("bits"))
+    shared = found.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    single = named.join(first.join(shared, "doc_id", "left_anti"), "doc_id", "left_semi").select(documents.columns)
+    # Only rows that share their doc_id need their fingerprints again to be told apart.
+    several = named.join(shared, "doc_id", "left_semi").select(F.struct(*documents.columns).alias("row"))
+    marked = fingerprints(several.select(F.col("row").alias("doc_id"), "row.text"), shingle).select(
+        F.col("doc_id").alias("row"), F.col("doc_id.doc_id").alias("doc_id"), "bits"
+    )
+    chosen = marked.join(first, ["doc_id", "bits"], "left_semi").groupBy("doc_id", "bits").agg(F.min("row").alias("row"))
+    return single.union(chosen.select("row.*")).union(documents.filter("doc_id is null"))
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

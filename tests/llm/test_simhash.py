@@ -98,3 +98,9 @@ def test_components_of_chains_and_stars(spark):
     got = {r.node: r.component for r in found}
     assert len(found) == len(got)
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_different_texts_with_one_doc_id_both_stay(spark):
+    texts = ["a b c d e f g", "t u v w x y z", "t u v w x y z", "k l m n o p q"]
+    rows = simhash.one_of_each(documents(spark, texts, ids=[5, 5, 5, 7])).collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == [(5, texts[0]), (5, texts[1]), (7, texts[3])]
