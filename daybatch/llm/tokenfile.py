@@ -36,7 +36,7 @@ INDEX = np.dtype([("named", "<u8"), ("doc_id", "<i8"), ("end", "<u8"), ("start",
 BLOCKS = "shard int, first_id long, last_id long, documents long, tokens long, payload binary"
 #: A block is closed at so many bytes of frames or documents.
 BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 20, 4096
-#: The dictionary's size, and the documents it is trained on: about so many, each of at most so many ids.
+#: The dictionary's size, and the documents it is trained on: about so many, of each at most so many ids.
 DICTIONARY_BYTES, SAMPLE, SAMPLE_IDS = 64 << 10, 1000, 2048
 
 
@@ -91,8 +91,11 @@ def write_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int = 2)
 
     count = documents.count()
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sampled = documents.filter(chance < SAMPLE / max(count, 1)).filter(F.length("text") <= 4 * SAMPLE_IDS)
-    samples = sorted(bytes(r[0]) for r in sampled.select(F.pandas_udf(encoded, "binary")("text")).collect())
+    # Of a long text its beginning, as that is where a frame has nothing else to refer to.
+    begun = F.substring("text", 1, 4 * SAMPLE_IDS)
+    sampled = documents.filter(chance < SAMPLE / max(count, 1)).filter("text is not null").select(begun.alias("text"))
+    ids = sampled.select(F.substring(F.pandas_udf(encoded, "binary")("text"), 1, 4 * SAMPLE_IDS))
+    samples = sorted(bytes(r[0]) for r in ids.collect())
     dictionary = train(samples)
     digest = hashlib.sha256(dictionary).digest()
 

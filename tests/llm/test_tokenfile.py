@@ -63,3 +63,12 @@ def test_dictionaries_of_few_or_even_samples():
 def test_empty_table(spark, tmp_path):
     tokenfile.write_ids(documents(spark, []), f"{tmp_path}/set", tokenizer_file(NAME))
     assert tokenfile.read_ids(spark, f"{tmp_path}/set").count() == 0
+
+
+def test_long_documents_are_learned_from(spark, tmp_path):
+    rnd = random.Random(13)
+    texts = [" ".join(rnd.choices(["an", "old", "tree,", "by", "the", "river"], k=4000)) for _ in range(60)]
+    assert min(map(len, texts)) > 4 * tokenfile.SAMPLE_IDS
+    tokenfile.write_ids(documents(spark, texts), f"{tmp_path}/set", tokenizer_file(NAME))
+    assert len(spark.read.parquet(f"{tmp_path}/set/dictionary").first()[0]) > 1000
+    assert tokenfile.read_ids(spark, f"{tmp_path}/set").count() == 60
