@@ -29,8 +29,8 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
         encode = encoder(tokenizer, WORDS)
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += end
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -87,7 +87,7 @@ def write_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int = 2)
 
     def encoded(texts: pd.Series) -> pd.Series:
         encode = encoder(tokenizer, SPACED_WORDS)
-        return pd.Series([encode(t) + end for t in texts], dtype=object)
+        return pd.Series([ids + end for ids in encode(texts)], dtype=object)
 
     count = documents.count()
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -112,8 +112,8 @@ def write_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int = 2)
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += end
                 rows.append((None if pd.isna(doc_id) else int(doc_id), before, writer.compress(ids)))
                 before += len(ids) // 4
                 size += len(rows[-1][2])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 #: White space as the tokenizers' patterns know it.
@@ -12,48 +14,126 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = rf"[^{SPACE}]+"
 SPACED_WORDS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
+#: Characters of the texts whose new runs are encoded in one call.
+TOGETHER = 1 << 22
+#: What a run can end with that every pattern splits from a letter or digit before it.
+MARKS = ".,;:!?&$%#*"
+#: Marks a text's first piece, which has no space before it. No text can hold half a surrogate pair.
+FIRST = "\ud800"
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 
 def tokenizer_file(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def grouped(items: Iterable, size: int = TOGETHER) -> Iterator[list]:
+    """The items in lists of about ``size`` characters or bytes, so that many are worked on at once in bounded memory."""
+    group, held = [], 0
+    for item in items:
+        group.append(item)
+        held += len(item)
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+class Remembered(dict):
+    """Bytes made of keys by ``make``, for many keys in one call and only once for each.
+
+    After more than ``limit`` keys all are forgotten, which bounds the memory
+    and changes no result. Keys that ``refused`` names have no bytes.
+    """
+
+    def __init__(self, make: Callable[[list], Iterable[bytes]], refused: Callable[[str], bool] | None = None, limit: int = 1_000_000):
+        super().__init__()
+        self.make, self.refused, self.limit = make, refused, limit
+
+    def joined(self, parts: Iterable[list]) -> list[bytes | None]:
+        """The bytes of each list's keys in a row; None for a list with a refused key."""
+        parts = list(parts)
+        new = set().union(*parts).difference(self)
+        if self.refused:
+            refused = set(filter(self.refused, new))
+            self.update(dict.fromkeys(refused))
+            new -= refused
+        if new:
+            new = list(new)
+            self.update(zip(new, self.make(new)))
+        out: list[bytes | None] = []
+        for keys in parts:
+            try:
+                out.append(b"".join(map(self.__getitem__, keys)))
+            except TypeError:  # a refused key's None
+                out.append(None)
+        if len(self) > self.limit:
+            self.clear()
+        return out
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
-    No token crosses the runs that ``pattern`` finds, so each distinct run is
-    encoded once and then looked up. At most ``remembered`` runs are kept;
-    later ones are encoded anew, with the same ids. Special tokens' names in a
-    text are ordinary text.
+    ``encode`` gives the ids of many short strings. No token crosses the runs
+    that ``pattern`` finds, ``WORDS`` or ``SPACED_WORDS``, so each distinct run
+    is encoded once and then looked up. Most texts can be cut at their spaces,
+    which is faster than a search for the pattern: only a space before more
+    white space belongs to another run than its right neighbour.
     """
 
-    def __init__(self, path: str, pattern: str, remembered: int = 1_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], pattern: str, limit: int = 1_000_000):
+        self.spaced = pattern == SPACED_WORDS
         self.runs = re.compile(pattern).findall
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str | None) -> bytes:
-        runs = self.runs(text or "")
-        known = self.known
-        new = [r for r in set(runs) if r not in known]
-        if not new:
-            return b"".join([known[r] for r in runs])
-        found = {
-            r: b"".join([i.to_bytes(4, "little") for i in e.ids])
-            for r, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        }
-        if len(known) + len(found) <= self.remembered:
-            known.update(found)
-            return b"".join([known[r] for r in runs])
-        return b"".join([known[r] if r in known else found[r] for r in runs])
+        self.known = Remembered(encode, limit=limit)
+        white = re.compile(f"[{SPACE}]").match
+        self.pieces = Remembered(
+            lambda keys: encode([k[1:] if k[:1] == FIRST else f" {k}" for k in keys]), lambda k: not k or white(k) is not None, limit
+        )
+
+    def _split(self, text: str) -> list[str]:
+        parts = text.split(" ")
+        parts[0] = FIRST + parts[0]
+        return parts
+
+    def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; a null text counts as empty."""
+        given = (t if isinstance(t, str) else "" for t in texts)
+        return [ids for group in grouped(given) for ids in self._encoded(group)]
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        if not self.spaced:
+            # str.split also splits at four control characters that aren't white space to a tokenizer
+            return self.known.joined([self.runs(t) if any(c in t for c in _SEPARATORS) else t.split() for t in texts])
+        found = self.pieces.joined([self._split(t) for t in texts])
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(rest, self.known.joined([self.runs(texts[i]) for i in rest])):
+            found[i] = ids
+        return found
+
+
+def library_encode(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Encodes strings with a file of the tokenizers library. Special tokens' names in them are ordinary text."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+
+    def encode(words: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def without_marks(run: str) -> list[str]:
+        word = run.rstrip(MARKS)
+        return [word, run[len(word) :]] if len(word) < len(run) and word[-1:].isalnum() else [run]
+
+    words = Remembered(encode)
+    return lambda runs: words.joined(map(without_marks, runs))
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str, pattern: str) -> Encoder:
-    """The worker's encoder for a file, kept between tasks."""
-    return Encoder(path, pattern)
+    """The worker's encoder for a file of the tokenizers library, kept between tasks."""
+    return Encoder(library_encode(path), pattern)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from daybatch.llm import packing
-from daybatch.llm.tokens import SPACED_WORDS, WORDS, Encoder, tokenizer_file
+from daybatch.llm.tokens import SPACED_WORDS, WORDS, Encoder, encoder, library_encode, tokenizer_file
 from tests.llm.support import documents
 
 ODD = [
@@ -31,10 +31,11 @@ def test_ids_equal_whole_text_encoding(name, pattern):
     rnd = random.Random(2)
     letters = list("ab'sé \n\t\r.!1\x1c ́Σ") + ["'ll", "  ", " the"]
     texts = ODD + ["".join(rnd.choices(letters, k=rnd.randrange(1, 60))) for _ in range(1500)]
-    for encode in (Encoder(tokenizer_file(name), pattern), Encoder(tokenizer_file(name), pattern, remembered=3)):
-        for t in texts:
+    for encode in (Encoder(library_encode(tokenizer_file(name)), pattern), Encoder(library_encode(tokenizer_file(name)), pattern, limit=3)):
+        for t, ids in [*zip(texts, encode(texts)), *[(t, encode([t])[0]) for t in texts]]:
             want = plain.encode(t, add_special_tokens=False).ids
-            assert encode(t) == b"".join(i.to_bytes(4, "little") for i in want), repr(t)
+            assert ids == b"".join(i.to_bytes(4, "little") for i in want), repr(t)
+    assert encode([None, ""]) == [b"", b""]
 
 
 def check_plan(counts, capacity):
@@ -77,10 +78,10 @@ def test_documents_are_packed_whole(spark):
     ids = [None, 4, 4] + list(range(10, 10 + len(texts) - 3))
     tokenizer = tokenizer_file("word_bpe_49k.json")
     rows = packing.packed_documents(documents(spark, texts, ids=ids), tokenizer, 1, 64).collect()
-    encode = Encoder(tokenizer, WORDS)
+    encode = encoder(tokenizer, WORDS)
     want = Counter()
     for i, t in zip(ids, texts):
-        own = encode(t) + b"\1\0\0\0"
+        own = encode([t])[0] + b"\1\0\0\0"
         for n, at in enumerate(range(0, len(own), 256)):
             part = own[at : at + 256]
             want[(i, n, at // 4, len(part) // 4, zlib.crc32(part))] += 1
