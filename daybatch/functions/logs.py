@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 # as a JSON object land in ``_corrupt`` and are ignored.
 EVENT_SCHEMA = (
     "`Event` string, `App Name` string, `App ID` string, `Timestamp` bigint, "
-    "`Stage ID` bigint, `Stage Attempt ID` bigint, "
+    "`Executor ID` string, `Stage ID` bigint, `Stage Attempt ID` bigint, "
     "`Stage Info` struct<`Stage ID`: bigint, `Stage Attempt ID`: bigint>, "
     "`Task End Reason` struct<`Reason`: string>, "
     "`Task Info` struct<`Task ID`: bigint, `Attempt`: bigint, `Launch Time`: bigint, "

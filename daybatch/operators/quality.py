@@ -131,6 +131,39 @@ def gate_report(
     )
 
 
+def stored_gate(
+    rows: DataFrame, stored: DataFrame, max_null_rate: float = 0.0, required: Mapping[str, str] = REQUIRED_COLUMNS
+) -> DataFrame:
+    """The gate's verdict per date of ``stored``, each judged by the columns that its own files hold.
+
+    ``rows`` are the table's rows under the fixed schema, ``stored`` gives each
+    run_date with its columns. ``missing`` lists the required ones that the date
+    lacks; without a category there is no null rate. Other columns do no harm.
+    """
+    missing = F.array_sort(F.array_except(F.array(*map(F.lit, required)), "columns"))
+    counted = rows.groupBy(F.col("run_date").alias("_date")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("category").isNull()).alias("_nulls")
+    )
+    rate = F.when((F.col("rows") > 0) & ~F.array_contains("missing", "category"), F.col("_nulls") / F.col("rows"))
+    failed = (
+        F.when(F.size("missing") > 0, "missing_columns").when(F.col("rows") == 0, "zero_rows").when(F.col("null_rate") > max_null_rate, "null_rate")
+    )
+    return (
+        stored.join(counted, F.col("run_date").eqNullSafe(F.col("_date")), "left")
+        .select("run_date", missing.alias("missing"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "_nulls")
+        .withColumn("null_rate", rate)
+        .select("run_date", "missing", "rows", "null_rate", failed.isNull().alias("passed"), failed.alias("failed_check"))
+    )
+
+
+def require_stored_columns(report: DataFrame) -> None:
+    """Fail, naming the dates of a ``stored_gate`` report that lack columns, and which."""
+    lacking = report.where(F.size("missing") > 0).select("run_date", "missing").orderBy("run_date").collect()
+    if lacking:
+        named = "; ".join(f"{r.run_date} lacks {', '.join(r.missing)}" for r in lacking)
+        raise QualityError("missing_columns", f"quality gate failed: {named}")
+
+
 def validate_date(spark: SparkSession, staged_date: DataFrame, run_date: str, max_null_rate: float = 0.0) -> DataFrame:
     """The one-row gate report of one date."""
     dates = spark.createDataFrame([(run_date,)], "run_date string")

@@ -6,7 +6,7 @@ files; every report here is a grouping or a join that Spark distributes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybatch.functions.values import daily_cutoff, is_data_file, is_visible
@@ -79,6 +79,12 @@ def header_verdicts(listing: DataFrame) -> DataFrame:
     )
 
 
+def missing_names(header: str = "header") -> Column:
+    """The required columns that a header line lacks, in alphabetical order; all for a null one."""
+    names = F.coalesce(F.split(F.lower(F.col(header)), ","), F.array().cast("array<string>"))
+    return F.array_sort(F.array_except(F.array(*map(F.lit, RAW_COLUMNS)), names))
+
+
 def drifted_dates(listing: DataFrame) -> DataFrame:
     """Dates holding at least one data file whose header is not 'ok'."""
     return header_verdicts(listing).where(F.col("verdict") != "ok").select("dt").distinct()
@@ -248,3 +254,52 @@ def date_status_report(
         cols["late_after_marker"].cast("long").alias("late_after_marker"),
         state.alias("state"),
     )
+
+
+def slice_completeness(
+    spark: SparkSession, listing: DataFrame, rows: DataFrame, start: str, end: str, min_ratio: float = 0.5, days: int = 7
+) -> DataFrame:
+    """Per calendar date: rows that had landed by its cut-off, against the median of the dates before it.
+
+    Only what was known at that moment counts, for the date and for the latest
+    ``days`` dates before it that had rows by then, so files that land later
+    never change a date's row. Verdicts: 'missing' (no rows), 'no_baseline'
+    (no earlier date), 'partial' (below ``min_ratio`` of the median), 'complete'.
+
+    Rows are counted by file first. Each date then meets only the later dates
+    of the range, and of those pairs the latest ``days`` stay.
+    """
+    landed = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n")).join(listing.select("file_path", "dt", "landed_at"), "file_path")
+    calendar = date_range(spark, start, end)
+    known = landed.where(F.col("landed_at") <= daily_cutoff("dt")).groupBy(F.col("dt").alias("run_date")).agg(F.sum("n").alias("rows"))
+    # A date can be in the baseline of those after it from the first cut-off that its first file made.
+    day = F.to_date(F.try_to_timestamp("dt", F.lit("yyyy-MM-dd")))
+    made = F.to_date(F.col("first") - F.expr("INTERVAL 26 HOURS") - F.expr("INTERVAL 1 MICROSECOND"))
+    first_day = F.greatest(F.date_add(day, 1), F.date_add(made, 1), F.to_date(F.lit(start)))
+    last_day = F.to_date(F.lit(end))
+    pairs = (
+        landed.groupBy("dt").agg(F.min("landed_at").alias("first"))
+        .where(day.isNotNull() & (first_day <= last_day))
+        .select("dt", F.explode(F.sequence(first_day, last_day)).alias("_day"))
+        .select("dt", F.date_format("_day", "yyyy-MM-dd").alias("run_date"))
+    )
+    latest = Window.partitionBy("run_date").orderBy(F.desc("dt"))
+    chosen = pairs.withColumn("_turn", F.row_number().over(latest)).where(F.col("_turn") <= days)
+    baseline = (
+        chosen.join(landed, "dt")
+        .where(F.col("landed_at") <= daily_cutoff("run_date"))
+        .groupBy("run_date", "dt")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("run_date")
+        .agg(F.median("n").cast("double").alias("baseline"))
+    )
+    verdict = (
+        F.when(F.col("rows") == 0, "missing").when(F.col("baseline").isNull(), "no_baseline").when(F.col("ratio") < min_ratio, "partial").otherwise("complete")
+    )
+    return (
+        calendar.join(known, "run_date", "left")
+        .join(baseline, "run_date", "left")
+        .select("run_date", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "baseline")
+        .withColumn("ratio", F.col("rows") / F.col("baseline"))
+        .withColumn("verdict", verdict)
+    )

@@ -113,6 +113,40 @@ def executor_load_report(lines: DataFrame) -> DataFrame:
     return per_exec.withColumn("busy_share", F.when(app_busy != 0, F.col("busy_ms") / app_busy))
 
 
+def executor_idle_report(lines: DataFrame) -> DataFrame:
+    """Per app: its executors, how long it held them, how long they ran tasks, and the share of idle time.
+
+    An executor is held from when it was added, or its first task started,
+    until the application's end, or the last moment that a log without one
+    tells of. Overlapping tasks count once: a task adds the time after all
+    tasks that started before it have finished.
+    """
+    info, event = F.col("Task Info"), F.col("Event")
+    added, ended = event == "SparkListenerExecutorAdded", event == "SparkListenerApplicationEnd"
+    spans = parsed_events(lines).where(added | ended | (event == TASK_END)).select(
+        "app_id",
+        F.when(added, F.col("Executor ID")).when(event == TASK_END, info["Executor ID"]).alias("executor_id"),
+        F.when(event == TASK_END, info["Launch Time"]).otherwise(F.col("Timestamp")).alias("start"),
+        F.when(event == TASK_END, info["Finish Time"]).otherwise(F.col("Timestamp")).alias("finish"),
+        ended.alias("is_end"),
+    )
+    before = Window.partitionBy("app_id", "executor_id").orderBy("start", "finish").rowsBetween(Window.unboundedPreceding, -1)
+    busy_until = F.greatest(F.col("start"), F.coalesce(F.max("finish").over(before), F.col("start")))
+    per_executor = (
+        spans.withColumn("active", F.greatest(F.col("finish") - busy_until, F.lit(0)))
+        .groupBy("app_id", "executor_id")
+        .agg(
+            F.min("start").alias("start"), F.sum("active").alias("active"), F.max("finish").alias("finish"), F.max(F.when(F.col("is_end"), F.col("finish"))).alias("end")
+        )
+    )
+    held = per_executor.groupBy("app_id").agg(
+        F.count("executor_id").alias("executors"),
+        (F.count("executor_id") * F.coalesce(F.max("end"), F.max("finish")) - F.sum(F.when(F.col("executor_id").isNotNull(), F.col("start")))).alias("held_ms"),
+        F.sum(F.when(F.col("executor_id").isNotNull(), F.col("active"))).alias("active_ms"),
+    )
+    return held.where("executors > 0").withColumn("idle_share", F.when(F.col("held_ms") != 0, 1 - F.col("active_ms") / F.col("held_ms")))
+
+
 def app_run_summary(lines: DataFrame) -> DataFrame:
     """One row per log: app name, salt, logical date, start, end, stages, tasks, completeness."""
     ev = parsed_events(lines)

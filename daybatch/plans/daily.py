@@ -69,17 +69,31 @@ def require_valid(spark: SparkSession, lake: str, run_date: str, max_null_rate:
     return report
 
 
+def staged_report(spark: SparkSession, lake: str, max_null_rate: float = 0.0, dates: list[str] | None = None) -> DataFrame:
+    """The gate's report of all staged dates, or some, each judged by the columns that its own files hold."""
+    staging = layout.staging_table(lake)
+    rows = partitions.read_table(spark, staging)
+    if dates is not None:
+        rows = rows.where(F.col("run_date").isin(dates))
+    return quality.stored_gate(rows, partitions.stored_columns(spark, staging, dates), max_null_rate)
+
+
 def publish_date(spark: SparkSession, lake: str, run_date: str) -> DataFrame:
     """Copy staged date D to curated, replacing that partition, then write its marker.
 
     The partition folder is overwritten as a whole, which removes the old
     marker before any new data lands; the new marker is created only after
-    the data write has committed. A date missing from staging is refused.
+    the data write has committed. A date missing from staging, or staged
+    without a required column, is refused and nothing is changed.
     """
     staging, curated = layout.staging_table(lake), layout.curated_table(lake)
     staged = partitions.read_partition(spark, staging, run_date)
     if staged.limit(1).count() == 0:
         raise StepFailed("publish_date", f"run_date={run_date} is not staged")
+    try:
+        quality.require_stored_columns(staged_report(spark, lake, 1.0, [run_date]))
+    except quality.QualityError as e:
+        raise StepFailed("publish_date", str(e)) from e
     partitions.replace_partition(staged, curated, run_date)
     markers.mark(spark, curated, run_date)
     return partitions.read_partition(spark, curated, run_date)

@@ -66,6 +66,12 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     return readiness.late_file_report(_listing(spark, root), _rows(spark, root))
 
 
+def slice_completeness_check(
+    spark: SparkSession, root: str, start: str = "2025-09-01", end: str = "2025-10-30", min_ratio: float = 0.5
+) -> DataFrame:
+    return readiness.slice_completeness(spark, _listing(spark, root), _rows(spark, root), start, end, min_ratio)
+
+
 def rerun_late_dates(spark: SparkSession, root: str) -> DataFrame:
     return readiness.rerun_late_dates(_listing(spark, root), load(spark, root, "curated_markers"))
 
@@ -264,6 +270,10 @@ def executor_load_report(spark: SparkSession, root: str) -> DataFrame:
     return tasklog.executor_load_report(_log_lines(spark, root))
 
 
+def executor_idle_report(spark: SparkSession, root: str) -> DataFrame:
+    return tasklog.executor_idle_report(_log_lines(spark, root))
+
+
 def salt_experiment_report(spark: SparkSession, root: str) -> DataFrame:
     return tasklog.salt_experiment_report(_log_lines(spark, root))
 

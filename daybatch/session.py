@@ -2,7 +2,7 @@
 
 Spark's JVM gateway gives the driver the cluster's Hadoop ``FileSystem`` for
 any lake URI (local, HDFS, object stores). Only metadata passes through it:
-listings, completion markers and header lines, never data rows.
+listings and completion markers, never the content of data files.
 """
 
 from __future__ import annotations
@@ -80,19 +80,3 @@ def glob(spark: SparkSession, pattern: str) -> list[FileStatus]:
         )
         for s in found
     ]
-
-
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, read through Hadoop, decompressed by its extension."""
-    jvm = spark.sparkContext._jvm
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(hpath)
-    if codec is not None:
-        stream = codec.createInputStream(stream)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line)
-    finally:
-        stream.close()

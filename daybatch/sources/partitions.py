@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +47,31 @@ def read_stored(spark: SparkSession, table: str, value: str, column: str = "run_
     return spark.read.parquet(folder).withColumn(column, F.lit(value))
 
 
+def stored_columns(spark: SparkSession, table: str, values: list[str] | None = None, column: str = "run_date") -> DataFrame:
+    """(column, columns): for each partition value, or some, the columns that all of its own files hold.
+
+    Reading a table under one schema fills a column that a file lacks with
+    nulls, which can't be told from stored nulls. So tasks read the files'
+    footers, each file as a whole: meant for aggregates, whose files are small.
+    The partition column itself is in the folder's name and always there.
+    """
+    folders = [f"{table.rstrip('/')}/{column}=*"] if values is None else [layout.partition_dir(table, v, column) for v in values]
+    found = [f"{folder}/*.parquet" for folder in folders if session.glob(spark, f"{folder}/*.parquet")]
+    if not found:
+        return spark.createDataFrame([], f"{column} string, columns array<string>")
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [pq.read_schema(pa.BufferReader(content.as_buffer())).names for content in batch.column("content")]
+            dates = [unquote(path.split("/")[-2].split("=", 1)[1]) for path in batch.column("path").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(dates, pa.string()), pa.array(names, pa.list_(pa.string()))], ["value", "names"])
+
+    files = spark.read.format("binaryFile").load(found).select("path", "content").mapInArrow(footers, "value string, names array<string>")
+    every = F.collect_list(F.array_append("names", column))
+    in_all = F.reduce(every, F.get(every, F.lit(0)), F.array_intersect)
+    return files.groupBy(F.col("value").alias(column)).agg(in_all.alias("columns"))
+
+
 def replace_partition(df: DataFrame, table: str, value: str, column: str = "run_date") -> None:
     """Replace one partition folder with ``df`` (which may be empty).
 

@@ -316,3 +316,79 @@ def test_gate_groups_the_staged_rows_once(spark, lake):
     report = quality.gate_report(spark, partitions.read_table(spark, layout.staging_table(lake)))
     assert [tuple(r) for r in report.collect()] == [("2026-06-01", 1, 0.0, True, None)]
     assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
+def test_dates_without_a_stored_column_are_never_published(spark, lake, capsys):
+    days = ["2026-06-01", "2026-06-02", "2026-06-03"]
+    staging, curated = layout.staging_table(lake), layout.curated_table(lake)
+    partitions.overwrite_partitions(_agg(spark, [("old", 9, 9.0, d) for d in days]), curated)
+    markers.mark(spark, curated, days[0])
+    partitions.overwrite_partitions(_agg(spark, [("a", 1, 1.0, days[0])]).drop("total"), staging)
+    partitions.overwrite_partitions(_agg(spark, [("b", 1, None, days[1])]), staging)  # stored, though null
+    partitions.overwrite_partitions(_agg(spark, [("c", 1, 1.0, days[2])]).drop("category").withColumn("note", F.lit("x")), staging)
+    report = {r.run_date: tuple(r)[1:] for r in daily.staged_report(spark, lake).collect()}
+    assert report == {
+        days[0]: (["total"], 1, 0.0, False, "missing_columns"),
+        days[1]: ([], 1, 0.0, True, None),
+        days[2]: (["category"], 1, None, False, "missing_columns"),
+    }
+    with pytest.raises(quality.QualityError, match="2026-06-01 lacks total; 2026-06-03 lacks category"):
+        quality.require_stored_columns(daily.staged_report(spark, lake))
+    assert cli.run(["publish", "--lake", lake, "--run-date", days[0]], spark) == 1
+    assert "lacks total" in capsys.readouterr().err
+    ranges.repair_unmarked_partitions(spark, lake)
+    merged = ranges.merge_staged_into_curated(spark, lake)
+    assert sorted(r.category for r in merged.collect()) == ["b", "old", "old"]
+    assert sorted(r.run_date for r in markers.list_markers(spark, curated).collect()) == days[:2]
+    assert daily.staged_report(spark, lake, dates=["2027-01-01"]).count() == 0
+
+
+def test_files_with_different_headers_are_read_by_name(spark, lake):
+    day = layout.raw_slice(lake, "2026-06-01")
+    _write(f"{day}/a.csv", "event_id,category,amount\ne1,books,1\n")
+    _write(f"{day}/b b.csv", 'Amount,EVENT_ID,Category\n2,e2,books\n,e3,"a,\nb"\n1,e1,books\n')
+    _write(f"{day}/c.csv", "event_id,channel,category,amount\ne4,web,toys,5\n")
+    lacking = layout.raw_slice(lake, "2026-06-02")
+    _write(f"{lacking}/a.csv", "event_id,category\ne1,books\n")
+    _write(f"{lacking}/b.csv", "category,event_id,amount\nbooks,e1,1\n")
+    _write(f"{layout.raw_slice(lake, '2026-06-03')}/a.csv", "event_id,category,amount\ne1,books,1\n")
+    partitions.overwrite_partitions(_agg(spark, [("old", 9, 9.0, "2026-06-03"), ("old", 9, 9.0, "2026-06-01")]), layout.staging_table(lake))
+    staged, left_out = ranges.recover_drifted_dates(spark, lake)
+    assert sorted(map(tuple, staged.collect())) == [("a,\nb", 1, None, "2026-06-01"), ("books", 2, 3.0, "2026-06-01"), ("toys", 1, 5.0, "2026-06-01")]
+    assert [(r.run_date, r.missing) for r in left_out.collect()] == [("2026-06-02", ["amount"])]
+    assert partitions.read_partition(spark, layout.staging_table(lake), "2026-06-03").first().category == "old"
+
+
+def test_rebuild_is_the_same_from_compressed_files(spark, tmp_path):
+    tables = []
+    for name, opened in (("plain.csv", open), ("packed.csv.gz", gzip.open)):
+        lake = str(tmp_path / name)
+        for day, text in {
+            "2026-06-01": "event_id,category,amount\ne1,a,1\ne1,a,1\ne2,b,2.5\n",
+            "2026-06-02": "category,event_id,amount\na,e1,1\n",
+            "2026-06-03": "event_id,category,amount\n",
+            "2026-06-04": "event_id,category,amount\ne1,,1\n",
+        }.items():
+            os.makedirs(layout.raw_slice(lake, day))
+            with opened(f"{layout.raw_slice(lake, day)}/{name}", "wt") as f:
+                f.write(text)
+        tables.append(sorted(map(tuple, ranges.rebuild(spark, lake).collect())))
+        assert [r.run_date for r in markers.list_markers(spark, layout.curated_table(lake)).collect()] == ["2026-06-01"]
+    assert tables[0] == tables[1] == [("a", 1, 1.0, "2026-06-01"), ("b", 1, 2.5, "2026-06-01")]
+
+
+def test_late_files_never_change_a_dates_completeness(spark):
+    def landed(day, hour):
+        return datetime.datetime(2026, 6, day, hour)
+
+    files = [("1", "01", landed(1, 5), 10), ("2", "02", landed(3, 2), 30), ("3", "03", landed(3, 9), 9), ("3-late", "03", landed(4, 3), 50), ("5", "05", landed(5, 1), 40)]
+    listing = spark.createDataFrame([(f, f"2026-06-{d}", at) for f, d, at, _ in files], "file_path string, dt string, landed_at timestamp_ntz")
+    rows = spark.createDataFrame([(f,) for f, _, _, n in files for _ in range(n)], "file_path string")
+    got = [tuple(r) for r in readiness.slice_completeness(spark, listing, rows, "2026-06-01", "2026-06-05").orderBy("run_date").collect()]
+    assert got == [
+        ("2026-06-01", 10, None, None, "no_baseline"),
+        ("2026-06-02", 30, 10.0, 3.0, "complete"),
+        ("2026-06-03", 9, 20.0, 0.45, "partial"),
+        ("2026-06-04", 0, 30.0, 0.0, "missing"),  # the third's late file is known by now
+        ("2026-06-05", 40, 30.0, 40 / 30, "complete"),
+    ]

@@ -47,6 +47,23 @@ def test_straggler_failures_and_executors(spark):
     assert load == {"1": (3, 40), "2": (2, 420)}
 
 
+def test_idle_time_counts_overlapping_tasks_once(spark):
+    events = [
+        json.dumps({"Event": "SparkListenerExecutorAdded", "Timestamp": 0, "Executor ID": "1"}),
+        json.dumps({"Event": "SparkListenerExecutorAdded", "Timestamp": 50, "Executor ID": "3"}),
+        _task(0, 1, 10, 30), _task(0, 2, 20, 25), _task(0, 3, 28, 40, reason="ExceptionFailure"), _task(0, 4, 60, 70),
+        _task(0, 5, 5, 15, executor="2"), _task(0, 6, 5, 15, executor="2"),
+    ]
+
+    def report(more):
+        rows = [(PATH, i, e) for i, e in enumerate(events + more)]
+        return [tuple(r) for r in tasklog.executor_idle_report(spark.createDataFrame(rows[::-1], "log_path string, line_no long, line string")).collect()]
+
+    # Executor 1 works from 10 to 40 and from 60 to 70, executor 2 from 5 to 15, executor 3 never.
+    assert report([]) == [("app-1", 3, 70 + 65 + 20, 50, 1 - 50 / 155)]
+    assert report([json.dumps({"Event": "SparkListenerApplicationEnd", "Timestamp": 100})]) == [("app-1", 3, 100 + 95 + 50, 50, 1 - 50 / 245)]
+
+
 def test_app_summary_of_a_cut_off_log(spark):
     (a,) = tasklog.app_run_summary(lines(spark)).collect()
     assert (a.app_name, a.salt, a.run_date, a.started_ms, a.ended_ms) == ("daily-agg-salt16-2026-06-01", 16, "2026-06-01", 100, None)
