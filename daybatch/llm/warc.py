@@ -7,6 +7,7 @@ known by its first line, but by being where the record before it ends.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -19,8 +20,8 @@ from daybatch import session
 from daybatch.llm.shared import saved, shared_folder
 from daybatch.sources.tables import load
 
-#: Records of an archive. One task reads an archive, so this bounds its memory.
-RECORDS = 1000
+#: Most records and about the most bytes of an archive. One task reads an archive, so they bound its memory.
+RECORDS, ARCHIVE_BYTES = 1000, 1 << 28
 BREAK = "\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _START = re.compile(rb"(?:\A|(?<=\r\n\r\n))WARC/1\.[01]\r\n")
@@ -42,7 +43,7 @@ def write_archives(pages: DataFrame, path: str, date: str, revisit_from: int = 0
 
     Of pages with equal html of at least ``revisit_from`` bytes, that with the
     smallest page_id is a response and the others revisit it, without the
-    payload. Null html counts as empty, a null url is left out, and a page
+    payload. Archives are compressed as a whole. Null html counts as empty, a null url is left out, and a page
     without a page_id is a response of its own.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -69,7 +70,9 @@ def write_archives(pages: DataFrame, path: str, date: str, revisit_from: int = 0
         F.lit(BREAK),
         body,
     )
-    marked.select(record.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", records).text(path)
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 1
+    records = min(records, max(1, ARCHIVE_BYTES // largest))
+    marked.select(record.alias("value")).write.options(lineSep=BREAK, maxRecordsPerFile=records, compression="gzip").text(path)
 
 
 def candidates(archive: str, content: bytes) -> Iterator[tuple]:
@@ -104,6 +107,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, content in zip(batch["path"], batch["content"]):
+                content = gzip.decompress(content) if archive.endswith(".gz") else content
                 made = pd.DataFrame(list(candidates(archive, content)), columns=[c.split()[0] for c in FOUND.split(", ")])
                 yield made.astype({c: "Int64" for c in ("page_id", "refers_to", "payload_bytes")})
 
