@@ -80,7 +80,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
     """The mix itself: each document's row as often as it is taken.
 
     The one document of a source that the budget cuts is given with its first
-    words up to the cut, joined by single spaces. Documents without words
+    words up to the cut, white space and line breaks included. Documents without words
     weigh nothing and stay once. Rows equal in doc_id, source and size are taken
     alike. Columns are those of ``documents``; n_chars,
     if there is one, follows the text.
@@ -105,10 +105,9 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
         F.array_repeat(F.lit(-1).cast("long"), F.col("_whole").cast("int")),
         F.when(F.col("_cut") > 0, F.array("_cut")).otherwise(F.array().cast("array<long>")),
     )
-    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
-    text = F.when(F.col("_words") < 0, F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), " ")
-    )
+    # Split after every word, so that the white space before a word stays with it.
+    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(F.col("_words") < 0, F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), ""))
     out = documents.join(taken, same).withColumn("_words", F.explode(copies)).withColumn("text", text)
     if "n_chars" in columns:
         n_chars = F.when(F.col("_words") < 0, F.col("n_chars")).otherwise(F.length("text"))

@@ -17,11 +17,12 @@ from daybatch.sources.tables import load
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
+def pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
     """Cut every document's ids, with ``end_id`` after them, into pieces of at most ``capacity``.
 
     A null or empty text has the end id alone. Every row gives its own pieces,
-    also rows with equal or null doc_id.
+    also rows with equal or null doc_id. ``with_ids`` adds the ids themselves,
+    little-endian unsigned 32-bit integers.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -34,11 +35,11 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    out.append((doc_id, n, at // 4, len(part) // 4, zlib.crc32(part)))
-            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    out.append((doc_id, n, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))
+            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
             yield made.astype({"doc_id": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return documents.select("doc_id", "text").mapInPandas(cut, PIECES + ", ids binary" * with_ids)
 
 
 def best_two_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -122,9 +123,15 @@ def pack(cut: DataFrame, capacity: int = 4096) -> DataFrame:
     )
 
 
-def packed_documents(documents: DataFrame, tokenizer: str | None = None, end_id: int = 1, capacity: int = 4096) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    cut = pieces(documents, tokenizer or tokenizer_file("word_bpe_49k.json"), end_id, capacity)
+def packed_documents(
+    documents: DataFrame, tokenizer: str | None = None, end_id: int = 1, capacity: int = 4096, with_ids: bool = False
+) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences.
+
+    A sequence is its pieces' ids in the order of their offsets, without gaps.
+    Sequence and offset also tell the pieces of repeated documents apart.
+    """
+    cut = pieces(documents, tokenizer or tokenizer_file("word_bpe_49k.json"), end_id, capacity, with_ids)
     return pack(saved(cut, "pieces"), capacity)
 
 

@@ -154,8 +154,9 @@ def one_of_each(documents: DataFrame, shingle: int = 3, distance: int = 2) -> Da
     first = found.filter("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("bits").alias("bits"))
     shared = found.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     single = named.join(first.join(shared, "doc_id", "left_anti"), "doc_id", "left_semi").select(documents.columns)
-    # Only rows that share their doc_id need their fingerprints again to be told apart.
-    several = named.join(shared, "doc_id", "left_semi").select(F.struct(*documents.columns).alias("row"))
+    # Only rows that share their doc_id need their fingerprints again to be told apart. They are saved first, as Spark
+    # would otherwise fingerprint all rows ahead of the join.
+    several = saved(named.join(shared, "doc_id", "left_semi").select(F.struct(*documents.columns).alias("row")), "shared-ids")
     marked = fingerprints(several.select(F.col("row").alias("doc_id"), "row.text"), shingle).select(
         F.col("doc_id").alias("row"), F.col("doc_id.doc_id").alias("doc_id"), "bits"
     )

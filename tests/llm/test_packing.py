@@ -92,3 +92,14 @@ def test_documents_are_packed_whole(spark):
         filled[r.sequence_id] += r.length
     assert max(filled.values()) <= 64
     assert packing.packed_documents(documents(spark, [])).count() == 0
+
+
+def test_sequences_can_be_put_together_from_their_ids(spark):
+    texts = ["one two three"] * 5 + ["a much longer text " * 30, None]
+    rows = packing.packed_documents(documents(spark, texts, ids=[1] * 5 + [2, 3]), capacity=32, with_ids=True).collect()
+    sequences = defaultdict(bytes)
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences[r.sequence_id]) == 4 * r.offset and zlib.crc32(r.ids) == r.ids_crc32
+        sequences[r.sequence_id] += r.ids
+    whole = encoder(tokenizer_file("word_bpe_49k.json"), WORDS)(texts)
+    assert sum(map(len, sequences.values())) == sum(len(ids) + 4 for ids in whole)
