@@ -16,23 +16,28 @@ PASSAGE = 256
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in one of the learned languages; those that fit none, such as texts without letters, go."""
     return language.in_known_languages(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group whose fingerprints differ in at most two bits; documents without a doc_id stay."""
     return simhash.one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without the passages that occur again in any of them; a text may become empty."""
     return repeats.without_repeated_passages(docs, PASSAGE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents as often as the mix takes them; the one that a source's budget cuts is shortened."""
     return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed_documents(docs)
+    """The pieces of all documents with their ids, and their places in sequences of 4096 ids."""
+    return packing.packed_documents(docs, with_ids=True)
 
 
 STAGES = [
