@@ -62,9 +62,10 @@ CONTRACT = """
     SELECT word, id FROM state WHERE NOT going ORDER BY place
 """
 
+# With one thread, rows are aggregated in the order of the subquery; one sort for all texts is faster than one for each.
 SPELL = """
-    SELECT text, unhex(string_agg(digits, '' ORDER BY place)) AS bytes
-    FROM ids JOIN digits USING (id) GROUP BY text
+    SELECT text, unhex(string_agg(digits, '')) AS bytes
+    FROM (SELECT text, digits FROM ids JOIN digits USING (id) ORDER BY place) GROUP BY text
 """
 
 
@@ -95,7 +96,7 @@ class BytePairs:
         self.sql.execute("CREATE TABLE digits AS SELECT id, hex(bytes) AS digits FROM vocabulary")
         self.sql.execute(MERGES)
         self.words = Remembered(self._contracted)
-        self.encode = Encoder(lambda runs: self.words.joined(map(self.matches, runs)), SPACED_WORDS)
+        self.encode = Encoder(lambda runs: self.words.joined(map(self.matches, runs)), SPACED_WORDS, limit=300_000)
 
     def _query(self, query: str, **tables: pa.Table) -> duckdb.DuckDBPyConnection:
         for name, table in tables.items():

@@ -15,7 +15,7 @@ WORDS = rf"[^{SPACE}]+"
 SPACED_WORDS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
 #: Characters of the texts whose new runs are encoded in one call.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 #: What a run can end with that every pattern splits from a letter or digit before it.
 MARKS = ".,;:!?&$%#*"
 #: Marks a text's first piece, which has no space before it. No text can hold half a surrogate pair.
