@@ -43,10 +43,25 @@ def amount_value(c) -> Column:
     )
 
 
-def amount_decimal(c) -> Column:
-    """The amount with ten decimals for exact sums, to be rounded once summed; NaN and bad text give null."""
+def amount_parts(c) -> tuple[Column, Column]:
+    """Whole part and fraction of the amount, both with its sign, for exact sums; null for NaN and bad text.
+
+    Fractions keep 18 decimals. A whole part of over 38 digits fails the job.
+    """
     t = amount_text(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
+    number = t.rlike(NUMBER_PATTERN)
+    fraction = F.regexp_replace(t, r"^(-?)[0-9]+", "$10")
+    return F.when(number, F.substring_index(t, ".", 1).cast("decimal(38,0)")), F.when(number, fraction.cast("decimal(28,18)"))
+
+
+def joined_parts(whole: str, fraction: str) -> Column:
+    """The sum of both parts with two decimals, halves rounded away from zero; more than 36 whole digits fail."""
+    carried = F.floor(fraction).cast("decimal(20,0)")
+    rest = (F.col(fraction) - carried).cast("decimal(20,18)")
+    base = (F.col(whole) + carried).cast("decimal(38,2)")
+    one = F.lit(1).cast("decimal(3,2)")
+    below_zero = base + (one - F.round(one - rest, 2).cast("decimal(3,2)"))
+    return F.when(base < 0, below_zero).otherwise(base + F.round(rest, 2).cast("decimal(3,2)")).cast("decimal(38,2)")
 
 
 def is_visible(file_name) -> Column:

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybatch.functions.values import amount_decimal, amount_value
-from daybatch.operators.dedup import dedup_by_key
+from daybatch.functions.text import normal_form
+from daybatch.functions.values import amount_parts, amount_value, is_iso_date, joined_parts
+from daybatch.operators.dedup import dedup_by_key, least_row
 
 
 def salt_bucket(key: str | Column, salt: int) -> Column:
@@ -106,30 +107,79 @@ def monthly_category_totals(rows: DataFrame) -> DataFrame:
 
 
 def exact_decimal_totals(rows: DataFrame) -> DataFrame:
-    """As the all-dates aggregate, with totals summed exactly as DECIMAL(38,2)."""
+    """As the all-dates aggregate, with totals summed exactly and rounded once, to DECIMAL(38,2).
+
+    Whole parts and fractions are summed apart, so amounts of up to 36 digits
+    before the point count in full; a larger amount or total fails the job
+    rather than going missing.
+    """
+    whole, fraction = amount_parts("amount")
     typed = rows.select(
-        "dt",
-        "event_id",
-        "category",
-        amount_value("amount").alias("amount"),
-        amount_decimal("amount").alias("_exact"),
+        "dt", "event_id", "category", amount_value("amount").alias("amount"), whole.alias("whole"), fraction.alias("fraction")
     )
-    s = "_survivor"
-    kept = typed.groupBy("dt", "event_id").agg(
-        F.min(
-            F.struct(
-                F.col("category").isNull().alias("c_null"),
-                F.col("category").alias("c"),
-                F.col("amount").isNull().alias("a_null"),
-                F.col("amount").alias("a"),
-                F.col("_exact").alias("x"),
-            )
-        ).alias(s)
+    row = least_row("category", "amount", F.col("whole"), F.col("fraction"))
+    kept = typed.groupBy("dt", "event_id").agg(F.min(row).alias("row"))
+    return (
+        kept.groupBy("dt", F.col("row.c").alias("category"))
+        .agg(F.count(F.lit(1)).alias("cnt"), F.sum("row.whole").alias("whole"), F.sum("row.fraction").alias("fraction"))
+        .select("category", "cnt", joined_parts("whole", "fraction").alias("total"), F.col("dt").alias("run_date"))
     )
+
+
+def weekly_category_trend(published: DataFrame) -> DataFrame:
+    """Per week and category: events per published day, against the week before.
+
+    ``published`` holds daily totals; a run_date that is no calendar date is
+    left out. Weeks start on Monday and are averaged over the days that were
+    published, so a missing date doesn't look like a fall. A category also has
+    a row, with cnt 0, in the week after its last one.
+    """
+    monday = F.trunc(F.to_date(F.try_to_timestamp("run_date", F.lit("yyyy-MM-dd"))), "week")
+    daily = published.where(is_iso_date("run_date")).groupBy(monday.alias("week"), "run_date", "category").agg(F.sum("cnt").alias("cnt"))
+    days = daily.groupBy("week").agg(F.count_distinct("run_date").alias("days"))
+    days_before = days.select(F.date_add("week", 7).alias("week"), F.col("days").alias("prev_days"))
+    own = daily.select("week", "category", "cnt", F.lit(0).cast("long").alias("prev_cnt"))
+    before = daily.select(F.date_add("week", 7).alias("week"), "category", F.lit(0).cast("long").alias("cnt"), F.col("cnt").alias("prev_cnt"))
     return (
-        kept.groupBy("dt", F.col(f"{s}.c").alias("category"))
-        .agg(F.count(F.lit(1)).alias("cnt"), F.sum(f"{s}.x").cast("decimal(38,2)").alias("total"))
-        .select("category", "cnt", "total", F.col("dt").alias("run_date"))
+        own.unionByName(before)
+        .groupBy("week", "category")
+        .agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
+        .join(days, "week")
+        .join(days_before, "week", "left")
+        .select(
+            F.date_format("week", "yyyy-MM-dd").alias("week"),
+            "category",
+            "days",
+            "cnt",
+            (F.col("cnt") / F.col("days")).alias("daily_cnt"),
+            (F.col("prev_cnt") / F.col("prev_days")).alias("prev_daily_cnt"),
+        )
+        .withColumn("ratio", F.when(F.col("prev_daily_cnt") != 0, F.col("daily_cnt") / F.col("prev_daily_cnt")))
+    )
+
+
+def category_spellings(rows: DataFrame) -> DataFrame:
+    """Every category as written, its normal form, and the form's most frequent spelling, ties to the least.
+
+    One row per distinct non-null category: (category, norm, shown).
+    """
+    values = rows.where(F.col("category").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    forms = values.select("category", "n", normal_form("category").alias("norm"))
+    shown = forms.groupBy("norm").agg(F.min(F.struct((-F.col("n")).alias("negated"), "category")).alias("most"))
+    return forms.join(shown, "norm").select("category", "norm", F.col("most.category").alias("shown"))
+
+
+def clean_daily_totals(rows: DataFrame, spellings: DataFrame, salt: int = 1) -> DataFrame:
+    """The daily aggregate of every date with categories compared by their normal form.
+
+    ``spellings`` are those of ``category_spellings``. The survivor of an event
+    has the least normal form, then the least amount; each group shows the
+    form's most frequent spelling.
+    """
+    formed = rows.join(spellings.select("category", "norm"), "category", "left").drop("category").withColumnRenamed("norm", "category")
+    totals = daily_aggregate_all_dates(formed, salt).withColumnRenamed("category", "norm")
+    return totals.join(spellings.select("norm", "shown").distinct(), "norm", "left").select(
+        F.col("shown").alias("category"), "cnt", "total", "run_date"
     )
 
 

@@ -12,20 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybatch.functions.values import amount_kind, amount_value
 
 
-def _survivor(category: str, amount: str):
-    return F.min(
-        F.struct(
-            F.col(category).isNull().alias("c_null"),
-            F.col(category).alias("c"),
-            F.col(amount).isNull().alias("a_null"),
-            F.col(amount).alias("a"),
-        )
+def least_row(category: str, amount: str, *more: Column) -> Column:
+    """A struct whose minimum is the survivor: fields ``c`` and ``a``, then ``more`` to break ties."""
+    return F.struct(
+        F.col(category).isNull().alias("c_null"),
+        F.col(category).alias("c"),
+        F.col(amount).isNull().alias("a_null"),
+        F.col(amount).alias("a"),
+        *more,
     )
 
 
@@ -43,7 +43,7 @@ def dedup_by_key(
     s = "_survivor"
     return (
         events.groupBy(*keys)
-        .agg(_survivor(category, amount).alias(s))
+        .agg(F.min(least_row(category, amount)).alias(s))
         .select(*keys, F.col(f"{s}.c").alias(category), F.col(f"{s}.a").alias(amount))
     )
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybatch.functions.text import normal_form
 from daybatch.functions.values import amount_kind, amount_value
 
 AGG_FIELDS = ("category", "cnt", "total", "run_date")
@@ -256,12 +257,9 @@ def category_variants(rows: DataFrame) -> DataFrame:
     the Unicode normalisation, which Spark lacks as a built-in, runs in an
     Arrow-batched pandas UDF over distinct values only.
     """
-    from daybatch.functions.text import nfc
-
     per_value = rows.where(F.col("category").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("_rows"))
-    norm = F.lower(F.regexp_replace(nfc(F.col("category")), r"^[ \t]+|[ \t]+$", ""))
     return (
-        per_value.withColumn("norm", norm)
+        per_value.withColumn("norm", normal_form("category"))
         .groupBy("norm")
         .agg(F.array_sort(F.collect_list("category")).alias("variants"), F.sum("_rows").alias("rows"))
         .where(F.size("variants") >= 2)

@@ -7,6 +7,8 @@ aggregation over task-end events. Exact medians use Spark's ``median``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,6 +149,36 @@ def executor_idle_report(lines: DataFrame) -> DataFrame:
     return held.where("executors > 0").withColumn("idle_share", F.when(F.col("held_ms") != 0, 1 - F.col("active_ms") / F.col("held_ms")))
 
 
+def replay_run_sizes(
+    lines: DataFrame, executors: Sequence[int] = (1, 2, 3, 4, 8, 16), cores: int = 2
+) -> DataFrame:
+    """Per app and number of executors: how long its tasks would have taken, and how busy the cores would be.
+
+    Stage attempts run one after another. In each, tasks start in order of
+    their id on the core that falls free first, so only the times at which the
+    cores fall free matter, kept as a sorted array. The tasks of one stage
+    attempt meet as an array of id and duration.
+    """
+    attempts = task_ends(lines).groupBy("app_id", "stage_id", "stage_attempt").agg(
+        F.array_sort(F.collect_list(F.struct("task_id", F.coalesce("duration_ms", F.lit(0)).alias("ms")))).alias("tasks"),
+        F.max("duration_ms").alias("longest"),
+        F.sum("duration_ms").alias("busy"),
+    )
+    sized = attempts.withColumn("executors", F.explode(F.array(*map(F.lit, executors))))
+
+    def next_task(free: Column, task: Column) -> Column:
+        return F.array_sort(F.concat(F.slice(free, 2, F.size(free)), F.array(free[0] + task["ms"])))
+
+    all_free = F.array_repeat(F.lit(0).cast("long"), F.col("executors") * cores)
+    length = F.aggregate("tasks", all_free, next_task, F.array_max)
+    return (
+        sized.groupBy("app_id", "executors")
+        .agg(F.sum(length).alias("est_ms"), F.sum("longest").alias("floor_ms"), F.sum("busy").alias("busy"))
+        .withColumn("core_use", F.when(F.col("est_ms") != 0, F.col("busy") / (F.col("executors") * cores * F.col("est_ms"))))
+        .drop("busy")
+    )
+
+
 def app_run_summary(lines: DataFrame) -> DataFrame:
     """One row per log: app name, salt, logical date, start, end, stages, tasks, completeness."""
     ev = parsed_events(lines)

@@ -86,3 +86,9 @@ def raw_slices_to_parquet(spark: SparkSession, root: str, table: str | None = No
     drifted = header_verdicts(listing).where(F.col("verdict") != "ok").join(left_out, "dt", "left_semi")
     drifted.write.mode("overwrite").parquet(f"{table}-left-out")
     return written
+
+
+def publish_clean_totals(spark: SparkSession, root: str, max_null_rate: float = 0.05, lake: str | None = None) -> DataFrame:
+    """Publish daily totals with cleansed categories to a lake and return the dates that readers may trust."""
+    zone = RawZone(listing=load(spark, root, "raw_files"), rows=load(spark, root, "event_rows"))
+    return ranges.publish_clean_totals(spark, zone, _out(spark, lake, "lake"), max_null_rate=max_null_rate)

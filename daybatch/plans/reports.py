@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.functions.values import amount_value
-from daybatch.operators import aggregate, dedup, joins, quality, readiness, skew, tasklog
+from daybatch.operators import aggregate, dedup, joins, quality, readiness, resends, skew, tasklog
+from daybatch.sources.markers import committed_rows
 from daybatch.sources.raw import typed_rows
 from daybatch.sources.tables import load
 
@@ -100,6 +101,18 @@ def join_file_metadata(spark: SparkSession, root: str) -> DataFrame:
     return joins.join_file_metadata(_rows(spark, root), _listing(spark, root))
 
 
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    return resends.redelivered_files(_rows(spark, root), _listing(spark, root))
+
+
+def late_data_impact(spark: SparkSession, root: str) -> DataFrame:
+    return resends.late_data_impact(_rows(spark, root), _listing(spark, root), load(spark, root, "curated_markers"))
+
+
+def event_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return resends.event_version_history(_rows(spark, root), _listing(spark, root))
+
+
 # --- raw rows ---------------------------------------------------------------
 
 
@@ -243,6 +256,12 @@ def curated_change_log(spark: SparkSession, root: str) -> DataFrame:
     return quality.change_log(load(spark, root, "staged_totals"), load(spark, root, "curated_totals"))
 
 
+def weekly_category_trend(spark: SparkSession, root: str) -> DataFrame:
+    """From the dates that readers may trust: those with a completion marker."""
+    published = committed_rows(load(spark, root, "curated_totals"), load(spark, root, "curated_markers"))
+    return aggregate.weekly_category_trend(published)
+
+
 def compare_staged_curated(spark: SparkSession, root: str) -> DataFrame:
     return quality.compare_tables(load(spark, root, "staged_totals"), load(spark, root, "curated_totals"))
 
@@ -274,6 +293,10 @@ def executor_idle_report(spark: SparkSession, root: str) -> DataFrame:
     return tasklog.executor_idle_report(_log_lines(spark, root))
 
 
+def replay_run_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return tasklog.replay_run_sizes(_log_lines(spark, root))
+
+
 def salt_experiment_report(spark: SparkSession, root: str) -> DataFrame:
     return tasklog.salt_experiment_report(_log_lines(spark, root))
 

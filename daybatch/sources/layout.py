@@ -3,6 +3,7 @@
 RAW_EVENTS = "raw/events"
 STAGING = "staging/agg_by_category"
 CURATED = "curated/agg_by_category"
+SPELLINGS = "curated/category_spellings"
 MARKER_NAME = "_SUCCESS"
 
 
@@ -26,6 +27,10 @@ def curated_table(lake: str) -> str:
     return f"{_root(lake)}/{CURATED}"
 
 
+def spellings_table(lake: str) -> str:
+    return f"{_root(lake)}/{SPELLINGS}"
+
+
 def partition_dir(table: str, value: str, column: str = "run_date") -> str:
     return f"{table.rstrip('/')}/{column}={value}"
 

@@ -4,6 +4,8 @@ import datetime
 import decimal
 import math
 
+import pytest
+
 from daybatch.functions import values
 from daybatch.operators import aggregate, dedup, skew
 
@@ -28,13 +30,23 @@ def test_amount_rule(spark):
             assert math.isnan(r.v)
         else:
             assert r.v == value, r.amount
-    (d,) = spark.createDataFrame([("0.10",)], "amount string").select(values.amount_decimal("amount").alias("d")).collect()
-    assert d.d == decimal.Decimal("0.10")
 
 
-def test_exact_totals_round_only_the_sum(spark):
-    rows = spark.createDataFrame([("d", "a", "x", "0.005"), ("d", "b", "x", "0.005")], "dt string, event_id string, category string, amount string")
-    assert aggregate.exact_decimal_totals(rows).first().total == decimal.Decimal("0.01")
+@pytest.mark.parametrize(
+    "amounts, total",
+    [
+        (["0.005", "0.005"], "0.01"),
+        (["1", "-0.005"], "1.00"),
+        (["-1", "0.005"], "-1.00"),
+        (["-1", "0.0051"], "-0.99"),
+        (["-0.5", "0.25"], "-0.25"),
+        (["1" + "0" * 29, "1.00"], "1" + "0" * 28 + "1.00"),
+        (["NaN", "x"], None),
+    ],
+)
+def test_exact_totals_keep_every_digit_and_round_only_the_sum(spark, amounts, total):
+    rows = spark.createDataFrame([("d", str(i), "x", a) for i, a in enumerate(amounts)], "dt string, event_id string, category string, amount string")
+    assert aggregate.exact_decimal_totals(rows).first().total == (total and decimal.Decimal(total))
 
 
 def test_all_null_amounts_are_no_bad_amounts(spark):
