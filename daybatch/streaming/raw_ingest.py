@@ -2,7 +2,8 @@
 
 The header verdict of each file comes from the zone listing (a stream-static
 join); rows of 'ok' files are written to the table partitioned by dt, and
-rejected files are recorded with their header, whether they have rows or not.
+rejected files are recorded with their header, whether they have rows or not:
+those listed when the stream starts at once, others by the next micro-batch.
 A file that isn't listed yet can't be judged: the micro-batch fails before it
 writes anything, and a restart with a newer listing takes it up again. Both
 writes replace the partitions of the micro-batch's id, so a replayed batch
@@ -28,6 +29,15 @@ class UnlistedFileError(RuntimeError):
     """Rows arrived of files that the zone listing doesn't have yet."""
 
 
+def _unrecorded(verdicts: DataFrame, recorded: DataFrame, batch: int) -> DataFrame:
+    """Rejected files that aren't among ``recorded``, as rows of the batch."""
+    return (
+        verdicts.where(F.col("verdict") != "ok")
+        .join(recorded, "file_path", "left_anti")
+        .select("file_path", "dt", "header", "verdict", F.lit(batch).cast("long").alias("ingest_batch"))
+    )
+
+
 def _write_batch(batch: DataFrame, batch_id: int, verdicts: DataFrame, table: str, rejects: str) -> None:
     unlisted = batch.join(verdicts, "file_path", "left_anti").select("file_path").first()
     if unlisted:
@@ -37,11 +47,7 @@ def _write_batch(batch: DataFrame, batch_id: int, verdicts: DataFrame, table: st
         "file_path", "event_id", "category", amount_value("amount").alias("amount"), "dt", bid
     )
     recorded = read_rejects(batch.sparkSession, rejects).where(F.col("ingest_batch") < batch_id)
-    bad = (
-        verdicts.where(F.col("verdict") != "ok")
-        .join(recorded, "file_path", "left_anti")
-        .select("file_path", "dt", "header", "verdict", bid)
-    )
+    bad = _unrecorded(verdicts, recorded, batch_id)
     for df, path, cols in ((ok, table, ("dt", "ingest_batch")), (bad, rejects, ("ingest_batch",))):
         (
             df.write.mode("overwrite")
@@ -56,6 +62,10 @@ def start(
     spark: SparkSession, source: str, listing: DataFrame, table: str, rejects: str, checkpoint: str
 ) -> StreamingQuery:
     verdicts = header_verdicts(listing)
+    # A batch may never come for a rejected file without rows, so no batch is waited for.
+    _unrecorded(verdicts, read_rejects(spark, rejects), -1).write.mode("append").options(**partitions.NO_COMMIT_FILE).partitionBy(
+        "ingest_batch"
+    ).parquet(rejects)
     return (
         spark.readStream.schema(ROWS_SCHEMA)
         .parquet(source)

@@ -110,10 +110,10 @@ def test_clean_totals_join_spellings_and_gate_each_date(spark, lake):
     files = listing(spark, [("f1", "2026-06-01", 1), ("f2", "2026-06-02", 1)])
     rows = [
         ("f1", "2026-06-01", "e1", "Books", "1"), ("f1", "2026-06-01", "e2", " books\t", "2"), ("f1", "2026-06-01", "e1", "books", "0.5"),
-        ("f1", "2026-06-01", "e3", "caf\u00e9", "4"), ("f1", "2026-06-01", "e4", "café", "8"), ("f1", "2026-06-01", "e5", "BOOKS", None),
+        ("f1", "2026-06-01", "e3", "caf\u00e9", "4"), ("f1", "2026-06-01", "e4", "cafe\u0301", "8"), ("f1", "2026-06-01", "e5", "BOOKS", None),
         ("f2", "2026-06-02", "e1", None, "1"), ("f2", "2026-06-02", "e2", "Books", "1"),  # half of its groups have no category
     ]
     zone = RawZone(listing=files, rows=spark.createDataFrame(rows, ROWS))
     out = ranges.publish_clean_totals(spark, zone, lake, max_null_rate=0.05)
     # "Books" is written most often, over all dates; the two forms of the other word tie.
-    assert sorted(map(tuple, out.collect())) == [("Books", 3, 2.5, "2026-06-01"), ("café", 2, 12.0, "2026-06-01")]
+    assert sorted(map(tuple, out.collect())) == [("Books", 3, 2.5, "2026-06-01"), ("cafe\u0301", 2, 12.0, "2026-06-01")]

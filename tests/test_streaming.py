@@ -126,6 +126,16 @@ def test_raw_ingest_takes_up_a_file_that_is_listed_late(spark, lake):
     assert [(r.file_path, r.verdict) for r in raw_ingest.read_rejects(spark, args[1]).collect()] == [("f9", "missing")]
 
 
+def test_a_rejected_file_is_recorded_although_no_rows_follow(spark, lake):
+    schema = "file_path string, dt string, file_name string, header string, size_bytes long"
+    files = spark.createDataFrame([("f1", "2026-06-01", "f1.csv", "event_id,category,amount", 10), ("f9", "2026-06-01", "f9.csv", "category", 10)], schema)
+    args = (f"{lake}/t", f"{lake}/rej", f"{lake}/ckpt")
+    _rows(spark)[0].write.parquet(f"{lake}/in/wave-0")
+    for known in (files.where("file_path = 'f1'"), files, files):
+        raw_ingest.start(spark, f"{lake}/in/*", known, *args).awaitTermination()
+    assert [(r.file_path, r.verdict) for r in raw_ingest.read_rejects(spark, args[1]).collect()] == [("f9", "missing")]
+
+
 def test_late_alerts_count_files_landed_after_the_marker(spark, lake):
     def at(hour):
         return datetime.datetime(2026, 6, 2, hour)
