@@ -14,9 +14,6 @@ from daybatch.llm.components import connected_components
 from daybatch.llm.shared import saved
 from daybatch.sources.tables import load
 
-#: Lists of the index up to this length are compared pair by pair, longer ones through one-bit changes.
-LIST_LENGTH = 64
-
 
 def simhash(text: str | None, shingle: int = 3) -> int:
     """The 64-bit fingerprint of a text, as a signed long.
@@ -54,21 +51,19 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
     return documents.select("doc_id", bits("text").alias("bits"))
 
 
-def _byte_combinations(distance: int) -> list[int]:
-    """Masks of four of a fingerprint's eight bytes, as pairs of neighbouring bytes.
+def _byte_masks(distance: int) -> list[int]:
+    """Masks of every choice of 8 - ``distance`` of a fingerprint's eight bytes.
 
-    Up to two differing bits spoil at most two of the four pairs, so two
-    close fingerprints agree under at least one mask.
+    Each differing bit spoils one byte, so two close fingerprints agree under at least one mask.
     """
-    if not 0 <= distance <= 2:
-        raise ValueError("the index finds fingerprints that differ in at most 2 bits")
-    pairs = [0xFFFF << (16 * i) for i in range(4)]
-    masks = [a | b for a, b in combinations(pairs, 2)]
+    if not 0 <= distance < 8:
+        raise ValueError("the index finds fingerprints that differ in at most 7 bits")
+    masks = [sum(0xFF << (8 * i) for i in kept) for kept in combinations(range(8), 8 - distance)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def close_fingerprints(bits: DataFrame, distance: int = 2, list_length: int = LIST_LENGTH) -> DataFrame:
-    """Links (a, b) that connect all fingerprints of the column ``bits`` at most ``distance`` bits apart.
+def close_fingerprints(bits: DataFrame, distance: int = 2) -> DataFrame:
+    """Links (a, b) of all fingerprints of the column ``bits`` at most ``distance`` bits apart.
 
     An inverted index lists the fingerprints under the values that their
     bytes have at given positions. For each pair of a list the shared
@@ -76,47 +71,30 @@ def close_fingerprints(bits: DataFrame, distance: int = 2, list_length: int = LI
     pairs that share fewer than 8 - distance go, and the rest are compared
     bit by bit.
 
-    A list of more than ``list_length`` fingerprints isn't paired. Each of its
-    members is entered under itself and under all its one-bit changes
-    instead: two fingerprints are at most two bits apart exactly if they meet
-    there, at most 65 meet in one place, and a link to the smallest is
-    enough. For ``distance`` below 2 the lists are always paired.
+    The members of a list agree in 8 - distance bytes, so lists stay short
+    even where very many documents are near copies of one: equal fingerprints
+    are one entry, and others differ within the few bytes left.
     """
-    masks = _byte_combinations(distance)
-    if distance < 2:
-        list_length = 1 << 31
-    index = bits.select(
+    masks = _byte_masks(distance)
+    index = bits.distinct().select(
         "bits",
         F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(m)) for m in masks])).alias("mask", "value"),
     )
-    lengths = index.groupBy("mask", "value").count().filter("count > 1")
-    listed = saved(index.join(lengths, ["mask", "value"]), "postings")
-    short = listed.filter(F.col("count") <= list_length)
-    other = short.select("mask", "value", F.col("bits").alias("other"))
+    several = index.groupBy("mask", "value").count().filter("count > 1").drop("count")
+    listed = saved(index.join(several, ["mask", "value"]), "postings")
+    other = listed.select("mask", "value", F.col("bits").alias("other"))
     differ = F.col("bits").bitwiseXOR(F.col("other"))
     shared = sum(
         (F.shiftrightunsigned(differ, 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int") for i in range(8)
     )
-    pairs = (
-        short.join(other, ["mask", "value"])
+    return (
+        listed.join(other, ["mask", "value"])
         .filter(F.col("bits") < F.col("other"))
         .filter(shared >= 8 - distance)
         .filter(F.bit_count(differ) <= distance)
         .select(F.col("bits").alias("a"), F.col("other").alias("b"))
-    )
-    flips = [0] + [1 << i for i in range(63)] + [-(1 << 63)]
-    near = (
-        listed.filter(F.col("count") > list_length)
-        .select("bits")
         .distinct()
-        .select("bits", F.explode(F.array(*[F.col("bits").bitwiseXOR(F.lit(f)) for f in flips])).alias("change"))
-        .groupBy("change")
-        .agg(F.collect_list("bits").alias("met"))
-        .filter(F.size("met") > 1)
-        .select(F.array_min("met").alias("a"), F.explode("met").alias("b"))
-        .filter("a <> b")
     )
-    return pairs.union(near).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:

@@ -55,7 +55,7 @@ def test_groups_equal_all_pairs(spark):
     assert {i: r.component_id for i, r in got.items()} == plain_groups(prints)
 
 
-def test_long_lists_link_the_same_groups(spark):
+def test_links_equal_all_pairs_in_a_dense_group(spark):
     rnd = random.Random(5)
     centre = rnd.getrandbits(63)
     bits = {centre}
@@ -66,12 +66,12 @@ def test_long_lists_link_the_same_groups(spark):
         bits.add(other)
     bits |= {-(1 << 63), -(1 << 63) + 1, 0}
     table = spark.createDataFrame([(b,) for b in bits], "bits long")
-    want = plain_groups({b: b % (1 << 64) for b in bits})
-    for length in (1, 4, 64):
-        links = simhash.close_fingerprints(table, 2, length)
-        assert all((r.a % (1 << 64) ^ r.b % (1 << 64)).bit_count() <= 2 for r in links.collect())
-        got = {r.node: r.component for r in connected_components(links).collect()}
-        assert {b: got.get(b, b) for b in bits} == want
+    near = {(a, b): (a % (1 << 64) ^ b % (1 << 64)).bit_count() for a in bits for b in bits if a < b}
+    for distance in (0, 1, 2, 3):
+        links = simhash.close_fingerprints(table.union(table), distance)
+        assert sorted(map(tuple, links.collect())) == sorted(pair for pair, n in near.items() if n <= distance)
+    got = {r.node: r.component for r in connected_components(simhash.close_fingerprints(table)).collect()}
+    assert {b: got.get(b, b) for b in bits} == plain_groups({b: b % (1 << 64) for b in bits})
 
 
 def test_one_document_of_each_group_stays(spark):
