@@ -72,6 +72,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round first joins up the links that lie together in one task. Then
     it hangs every node's larger neighbours on its smallest one, then its
     smaller ones, until all links point at the component's smallest node.
+    The joins sort and merge, as any side may have as many rows as there are links.
     """
     now = saved(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
     while not _finished(now):
@@ -79,8 +80,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = fewer.select("a", "b", F.explode(F.array("a", "b")).alias("end"))
         both = ends.select(F.col("end").alias("a"), F.when(F.col("end") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("b"))
         low = _smallest_neighbour(both).select("a", F.least("a", "low").alias("low"))
-        larger = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = both.join(low.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = _smallest_neighbour(larger)
-        smaller = larger.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        smaller = larger.join(low.hint("merge"), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         now = saved(smaller.filter("a <> b").distinct(), "links")
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())

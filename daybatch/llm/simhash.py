@@ -74,6 +74,10 @@ def close_fingerprints(bits: DataFrame, distance: int = 2) -> DataFrame:
     The members of a list agree in 8 - distance bytes, so lists stay short
     even where very many documents are near copies of one: equal fingerprints
     are one entry, and others differ within the few bytes left.
+
+    Both joins are told to sort and merge. The index has many times the rows
+    of ``bits``, which Spark's estimate of its size doesn't know of, so it
+    would be broadcast through the driver.
     """
     masks = _byte_masks(distance)
     index = bits.distinct().select(
@@ -81,14 +85,14 @@ def close_fingerprints(bits: DataFrame, distance: int = 2) -> DataFrame:
         F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(m)) for m in masks])).alias("mask", "value"),
     )
     several = index.groupBy("mask", "value").count().filter("count > 1").drop("count")
-    listed = saved(index.join(several, ["mask", "value"]), "postings")
+    listed = saved(index.join(several.hint("merge"), ["mask", "value"]), "postings")
     other = listed.select("mask", "value", F.col("bits").alias("other"))
     differ = F.col("bits").bitwiseXOR(F.col("other"))
     shared = sum(
         (F.shiftrightunsigned(differ, 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int") for i in range(8)
     )
     return (
-        listed.join(other, ["mask", "value"])
+        listed.join(other.hint("merge"), ["mask", "value"])
         .filter(F.col("bits") < F.col("other"))
         .filter(shared >= 8 - distance)
         .filter(F.bit_count(differ) <= distance)

@@ -74,6 +74,20 @@ def test_links_equal_all_pairs_in_a_dense_group(spark):
     assert {b: got.get(b, b) for b in bits} == plain_groups({b: b % (1 << 64) for b in bits})
 
 
+def test_the_index_is_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def kept(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(simhash, "saved", kept)
+    kept(simhash.close_fingerprints(spark.range(9).withColumnRenamed("id", "bits")), "links")
+    assert len(plans) == 2
+    for plan in plans:
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = ["a b c d", "a b c d", "something else here now", "a b c d", None, "q"]
     ids = [5, 3, 7, 3, None, 9]
