@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybatch.llm.shared import running_total, saved
-from daybatch.llm.tokens import WORDS, encoder, tokenizer_file
+from daybatch.llm.tokens import WORDS, encoder, grouped, tokenizer_file
 from daybatch.sources.tables import load
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -22,22 +22,25 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
 
     A null or empty text has the end id alone. Every row gives its own pieces,
     also rows with equal or null doc_id. ``with_ids`` adds the ids themselves,
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. They take up more than the texts,
+    so the pieces leave a task after every ``TOGETHER`` characters or so.
     """
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer, WORDS)
         for batch in batches:
-            out = []
-            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
-                ids += end
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
-                for n, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    out.append((doc_id, n, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))
-            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
-            yield made.astype({"doc_id": "Int64"})
+            doc_ids = iter(batch["doc_id"])
+            for texts in grouped(t if isinstance(t, str) else "" for t in batch["text"]):
+                out = []
+                for ids, doc_id in zip(encode(texts), doc_ids):
+                    ids += end
+                    doc_id = None if pd.isna(doc_id) else int(doc_id)
+                    for n, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        out.append((doc_id, n, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))
+                made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
+                yield made.astype({"doc_id": "Int64"})
 
     return documents.select("doc_id", "text").mapInPandas(cut, PIECES + ", ids binary" * with_ids)
 

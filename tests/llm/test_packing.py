@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from daybatch.llm import packing
@@ -103,3 +104,21 @@ def test_sequences_can_be_put_together_from_their_ids(spark):
         sequences[r.sequence_id] += r.ids
     whole = encoder(tokenizer_file("word_bpe_49k.json"), WORDS)(texts)
     assert sum(map(len, sequences.values())) == sum(len(ids) + 4 for ids in whole)
+
+
+def test_ids_leave_a_task_in_parts():
+    class Task:
+        """Stands for a table: gives the function that its tasks run."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, function, schema):
+            return function
+
+    texts = ["one two three " * 30_000, None, "four"] * 8
+    run = packing.pieces(Task(), tokenizer_file("word_bpe_49k.json"), with_ids=True)
+    frames = list(run(iter([pd.DataFrame({"doc_id": range(len(texts)), "text": texts})])))
+    assert len(frames) > 2 and all(f["ids"].map(len).sum() < 8_000_000 for f in frames)
+    whole = pd.concat(frames)
+    assert whole.groupby("doc_id")["length"].sum().tolist() == [90_001, 1, 2] * 8
