@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from daybatch.operators import aggregate, dedup
@@ -125,3 +126,18 @@ def test_word_count_separators(spark):
     lines = spark.createDataFrame([("  a\tb\x0cc\r",), ("a b a　b",), ("",), (" \t ",)], "line string")
     out = {r["word"]: r["count"] for r in aggregate.word_count(lines).collect()}
     assert out == {"a": 1, "b": 1, "c": 1, "a b": 1, "a　b": 1}
+
+
+@pytest.mark.parametrize("find", [dedup.dedup_rows])
+def test_duplicates_are_sought_after_one_shuffle(spark, find):
+    rows = spark.range(3).selectExpr("string(id) as event_id", "string(id + 1) as dt")
+    plan = find(rows)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
+def test_identical_rows_collapse_whatever_the_columns_are_called(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "x"), (None, None)], "`a.b` int, `c d` string")
+    got = dedup.dedup_rows(rows)
+    assert got.columns == ["a.b", "c d"]
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()[1:]))
