@@ -128,7 +128,7 @@ def test_word_count_separators(spark):
     assert out == {"a": 1, "b": 1, "c": 1, "a b": 1, "a　b": 1}
 
 
-@pytest.mark.parametrize("find", [dedup.dedup_rows])
+@pytest.mark.parametrize("find", [dedup.dedup_rows, dedup.cross_date_duplicates])
 def test_duplicates_are_sought_after_one_shuffle(spark, find):
     rows = spark.range(3).selectExpr("string(id) as event_id", "string(id + 1) as dt")
     plan = find(rows)._jdf.queryExecution().executedPlan().toString()
