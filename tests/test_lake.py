@@ -392,3 +392,15 @@ def test_late_files_never_change_a_dates_completeness(spark):
         ("2026-06-04", 0, 30.0, 0.0, "missing"),  # the third's late file is known by now
         ("2026-06-05", 40, 30.0, 40 / 30, "complete"),
     ]
+
+
+def test_sized_write_gives_every_file_a_task_and_sorts_no_input_split(spark, lake):
+    df = spark.range(0, 20_000, numPartitions=2).select(
+        F.concat(F.lit("d"), F.col("id") % 40).alias("dt"), F.col("id").cast("string").alias("event_id")
+    )
+    partitions.write_sized(df, f"{lake}/sized", "dt", 100)
+    sized = partitions.file_sizes(spark, f"{lake}/sized", "dt", df.schema)
+    assert {(r.rows, r.files, r.max_file_rows) for r in sized.collect()} == {(500, 5, 100)}
+    # The number of a file's task is in its name; a task with two files would sort the rows of both.
+    files = [f.rsplit("/", 1)[1] for f in spark.read.parquet(f"{lake}/sized").inputFiles()]
+    assert len({f.split("-")[1] for f in files}) == len(files) == 200
