@@ -404,3 +404,18 @@ def test_sized_write_gives_every_file_a_task_and_sorts_no_input_split(spark, lak
     # The number of a file's task is in its name; a task with two files would sort the rows of both.
     files = [f.rsplit("/", 1)[1] for f in spark.read.parquet(f"{lake}/sized").inputFiles()]
     assert len({f.split("-")[1] for f in files}) == len(files) == 200
+
+
+def test_first_lines_come_from_one_pass_without_a_shuffle(spark, lake):
+    for name, lines in (("a", 25_000), ("b", 1), ("c", 12_000)):
+        with gzip.open(f"{lake}/{name}.csv.gz", "wt") as f:
+            f.write("\n".join([f"head {name}", *["line"] * (lines - 1)]))
+    open(f"{lake}/empty.csv", "w").close()
+    context = spark.sparkContext
+    context.setJobGroup("first-lines", "")
+    found = raw.first_lines(spark, [f"{lake}/{name}" for name in ("a.csv.gz", "b.csv.gz", "c.csv.gz", "empty.csv")])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert {name: line for (_, name), line in found.items()} == {f"{name}.csv.gz": f"head {name}" for name in "abc"}
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("first-lines") for s in tracker.getJobInfo(job).stageIds}
+    assert len(stages) == 1
