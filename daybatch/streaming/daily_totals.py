@@ -57,12 +57,19 @@ def _update(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, to
     typed = batch.select("dt", "event_id", "category", amount_value("amount").alias("amount"))
     fresh = dedup_by_key(typed, ["dt", "event_id"]).withColumn("batch", F.lit(batch_id).cast("long"))
     _write(fresh.hint("rebalance", "dt"), state, ("dt", "batch"))
-    written = session.glob(spark, f"{state}/dt=*/batch={batch_id}")
-    dates = sorted({st.path.rstrip("/").split("/")[-2].split("=", 1)[1] for st in written})
+    batches: dict[str, set[str]] = {}
+    for st in session.glob(spark, f"{state}/dt=*/batch=*"):
+        date, own = (part.split("=", 1)[1] for part in st.path.rstrip("/").split("/")[-2:])
+        batches.setdefault(date, set()).add(own)
+    dates = [d for d, stored in batches.items() if str(batch_id) in stored]
     if not dates:
         return
-    touched = _read_dates(spark, state, STATE_SCHEMA, dates).drop("batch")
-    kept = dedup_by_key(touched, ["dt", "event_id"])
+    # The survivors of a single batch need no second comparison.
+    new = [d for d in dates if len(batches[d]) == 1]
+    older = _read_dates(spark, state, STATE_SCHEMA, [d for d in dates if len(batches[d]) > 1])
+    kept = dedup_by_key(older, ["dt", "event_id"]).unionByName(
+        _read_dates(spark, state, STATE_SCHEMA, new).select("dt", "event_id", "category", "amount")
+    )
     _write(count_sum(kept, ["dt", "category"]).hint("rebalance", "dt"), totals, ("dt",))
 
 

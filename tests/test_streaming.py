@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from daybatch.operators import aggregate, tasklog
+from daybatch.operators import aggregate, dedup, tasklog
 from daybatch.schemas import LISTING_SCHEMA, MARKER_SCHEMA
 from daybatch.streaming import daily_totals, late_alerts, raw_ingest, skew_monitor
 
@@ -50,6 +50,20 @@ def test_daily_totals_replayed_batch_counts_once(spark, lake):
     assert got == want
 
 
+def test_daily_totals_compare_only_dates_with_an_earlier_batch_again(spark, lake, monkeypatch):
+    compared = []
+
+    def counted(df, keys):
+        compared.append(df.count())
+        return dedup.dedup_by_key(df, keys)
+
+    monkeypatch.setattr(daily_totals, "dedup_by_key", counted)
+    for i, wave in enumerate(_rows(spark)):
+        daily_totals._update(spark, wave, i, f"{lake}/state", f"{lake}/res")
+    # Each batch's own rows, then the stored rows of dates that an earlier batch has too: only the last batch's date.
+    assert compared == [2, 0, 2, 0, 2, 4]
+
+
 def test_raw_ingest_writes_each_file_once_and_rejects_drift(spark, lake):
     waves = _rows(spark)
     listing = spark.createDataFrame(
