@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -22,12 +23,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybatch.llm.tokens import SPACED_WORDS, Encoder, Remembered, grouped, tokenizer_file
+from daybatch.llm.tokens import SPACED_WORDS, Encoder, Remembered, ends_of, grouped, joined, tokenizer_file
 from daybatch.sources.tables import load
 
 #: How texts are split before any merge; pairs never cross a match.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Letters that are contracted in one query.
+LETTERS = 1 << 18
+
 # A merge gives the token that has the bytes of both sides; its id is its rank.
 MERGES = """
     CREATE TABLE merges AS
@@ -96,15 +100,22 @@ class BytePairs:
         self.sql.execute("CREATE TABLE digits AS SELECT id, hex(bytes) AS digits FROM vocabulary")
         self.sql.execute(MERGES)
         self.words = Remembered(self._contracted)
-        self.encode = Encoder(lambda runs: self.words.joined(map(self.matches, runs)), SPACED_WORDS, limit=300_000)
+        self.encode = Encoder(self._encoded, SPACED_WORDS)
+
+    def _encoded(self, runs: pa.StringArray) -> pa.BinaryArray:
+        matches = [self.matches(run) for run in runs.to_pylist()]
+        return joined(self.words(pa.array(chain.from_iterable(matches), pa.string())), ends_of(matches))
 
     def _query(self, query: str, **tables: pa.Table) -> duckdb.DuckDBPyConnection:
         for name, table in tables.items():
             self.sql.register(name, table)
         return self.sql.execute(query)
 
-    def _contracted(self, words: list[str]) -> list[bytes]:
-        data = [w.encode("utf-8") for w in words]
+    def _contracted(self, words: pa.StringArray) -> pa.BinaryArray:
+        made = [self._contract(group) for group in grouped(words.cast(pa.binary()).to_pylist(), LETTERS)]
+        return pa.array(chain.from_iterable(made), pa.binary())
+
+    def _contract(self, data: list[bytes]) -> list[bytes]:
         made = [None if (rank := self.ranks.get(d)) is None else rank.to_bytes(4, "little") for d in data]
         open_ = [i for i, ids in enumerate(made) if ids is None]
         if not open_:

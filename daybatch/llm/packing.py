@@ -23,7 +23,7 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     A null or empty text has the end id alone. Every row gives its own pieces,
     also rows with equal or null doc_id. ``with_ids`` adds the ids themselves,
     little-endian unsigned 32-bit integers. They take up more than the texts,
-    so the pieces leave a task after every ``TOGETHER`` characters or so.
+    so the pieces leave a task in parts of about a megabyte.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -31,10 +31,9 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
         encode = encoder(tokenizer, WORDS)
         for batch in batches:
             doc_ids = iter(batch["doc_id"])
-            for texts in grouped(t if isinstance(t, str) else "" for t in batch["text"]):
+            for group in grouped((ids + end for ids in encode.each(batch["text"]))):
                 out = []
-                for ids, doc_id in zip(encode(texts), doc_ids):
-                    ids += end
+                for ids, doc_id in zip(group, doc_ids):
                     doc_id = None if pd.isna(doc_id) else int(doc_id)
                     for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]

@@ -1,26 +1,36 @@
-"""Token ids of whole texts with a public tokenizer file, at the speed of a dictionary lookup."""
+"""Token ids of whole texts with a public tokenizer file: each distinct word is encoded once, then looked up.
+
+Words and ids are Arrow arrays throughout. A word costs a few bytes more than
+its text there, and no Python object, so many can be remembered.
+"""
 
 from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space as the tokenizers' patterns know it.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = r"\t-\r \x85\xa0  -     　"
 #: Runs that no token of a tokenizer crosses: of those that drop white space, and of those that join a space to the next word.
 WORDS = rf"[^{SPACE}]+"
 SPACED_WORDS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
-#: Characters of the texts whose new runs are encoded in one call.
+#: Characters of the texts that are handed on at once.
 TOGETHER = 1 << 20
+#: Characters of the texts whose words are looked up at once.
+LOOKED_UP = 8 << 20
+#: Bytes of words and ids that are remembered.
+REMEMBERED = 64 << 20
 #: What a run can end with that every pattern splits from a letter or digit before it.
-MARKS = ".,;:!?&$%#*"
-#: Marks a text's first piece, which has no space before it. No text can hold half a surrogate pair.
-FIRST = "\ud800"
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+MARKED = r"(?s)^(?P<word>.*[\pL\pN])(?P<marks>[.,;:!?&$%#*]+)$"
+_WHITE = pa.array(["", *re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001))))])
 
 
 def tokenizer_file(name: str) -> str:
@@ -41,80 +51,102 @@ def grouped(items: Iterable, size: int = TOGETHER) -> Iterator[list]:
         yield group
 
 
-class Remembered(dict):
-    """Bytes made of keys by ``make``, for many keys in one call and only once for each.
+def byte_strings(data: np.ndarray | pa.Buffer, ends: np.ndarray) -> pa.BinaryArray:
+    """``data`` cut at the byte positions ``ends``, the first of which is where it begins."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
+def joined(parts: pa.BinaryArray, ends: np.ndarray) -> pa.BinaryArray:
+    """Neighbouring byte strings as one; ``ends`` counts the parts before each, from 0 to all of them."""
+    if not len(parts):
+        return pa.array([b""] * (len(ends) - 1), pa.binary())
+    _, offsets, data = parts.buffers()
+    own = np.frombuffer(offsets, np.int32)[parts.offset : parts.offset + len(parts) + 1]
+    return byte_strings(data or b"", own[ends])
+
+
+def ends_of(lists: Iterable) -> np.ndarray:
+    """The number of items before each list, and that of all."""
+    return np.cumsum([0, *map(len, lists)])
+
+
+class Remembered:
+    """Looks up the ids of words; ``encode`` makes those of new ones, each distinct word once.
 
-    After more than ``limit`` keys all are forgotten, which bounds the memory
-    and changes no result. Keys that ``refused`` names have no bytes.
+    Once words and ids take up more than ``limit`` bytes all are forgotten,
+    which bounds the memory and changes no result.
     """
 
-    def __init__(self, make: Callable[[list], Iterable[bytes]], refused: Callable[[str], bool] | None = None, limit: int = 1_000_000):
-        super().__init__()
-        self.make, self.refused, self.limit = make, refused, limit
-
-    def joined(self, parts: Iterable[list]) -> list[bytes | None]:
-        """The bytes of each list's keys in a row; None for a list with a refused key."""
-        parts = list(parts)
-        new = set().union(*parts).difference(self)
-        if self.refused:
-            refused = set(filter(self.refused, new))
-            self.update(dict.fromkeys(refused))
-            new -= refused
-        if new:
-            new = list(new)
-            self.update(zip(new, self.make(new)))
-        out: list[bytes | None] = []
-        for keys in parts:
-            try:
-                out.append(b"".join(map(self.__getitem__, keys)))
-            except TypeError:  # a refused key's None
-                out.append(None)
-        if len(self) > self.limit:
-            self.clear()
-        return out
+    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray], limit: int = REMEMBERED):
+        self.encode, self.limit = encode, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each word, in order."""
+        coded = words.dictionary_encode()
+        at = pc.index_in(coded.dictionary, value_set=self.words)
+        if at.null_count:
+            new = coded.dictionary.filter(at.is_null())
+            place = at.fill_null(-1).to_numpy().copy()
+            place[place < 0] = len(self.words) + np.arange(len(new))
+            at = pa.array(place)
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self.encode(new)])
+        found = self.ids.take(at.take(coded.indices))
+        if self.words.nbytes + self.ids.nbytes > self.limit:
+            self._forget()
+        return found
 
 
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
-    ``encode`` gives the ids of many short strings. No token crosses the runs
-    that ``pattern`` finds, ``WORDS`` or ``SPACED_WORDS``, so each distinct run
-    is encoded once and then looked up. Most texts can be cut at their spaces,
-    which is faster than a search for the pattern: only a space before more
-    white space belongs to another run than its right neighbour.
+    ``encode`` gives the ids of distinct short strings. No token crosses the
+    runs that ``pattern`` finds, ``WORDS`` or ``SPACED_WORDS``, so these are
+    what it gets. Most texts can be cut at their spaces, which is faster than a
+    search for the pattern: where a space goes with the next word, only one
+    before more white space belongs to another run than its right neighbour.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], pattern: str, limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray], pattern: str, limit: int = REMEMBERED):
         self.spaced = pattern == SPACED_WORDS
         self.runs = re.compile(pattern).findall
-        self.known = Remembered(encode, limit=limit)
-        white = re.compile(f"[{SPACE}]").match
-        self.pieces = Remembered(
-            lambda keys: encode([k[1:] if k[:1] == FIRST else f" {k}" for k in keys]), lambda k: not k or white(k) is not None, limit
-        )
-
-    def _split(self, text: str) -> list[str]:
-        parts = text.split(" ")
-        parts[0] = FIRST + parts[0]
-        return parts
+        self.known = Remembered(encode, limit)
 
     def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
-        given = (t if isinstance(t, str) else "" for t in texts)
-        return [ids for group in grouped(given) for ids in self._encoded(group)]
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        if not self.spaced:
-            # str.split also splits at four control characters that aren't white space to a tokenizer
-            return self.known.joined([self.runs(t) if any(c in t for c in _SEPARATORS) else t.split() for t in texts])
-        found = self.pieces.joined([self._split(t) for t in texts])
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(rest, self.known.joined([self.runs(texts[i]) for i in rest])):
-            found[i] = ids
-        return found
+        return list(self.each(texts))
 
+    def each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of one text after the other, so that not all need to be held."""
+        for group in grouped((t if isinstance(t, str) else "" for t in texts), LOOKED_UP):
+            for ids in self._encoded(group):
+                yield ids.as_py()
 
-def library_encode(path: str) -> Callable[[list[str]], list[bytes]]:
+    def _encoded(self, texts: list[str]) -> pa.BinaryArray:
+        if not self.spaced:
+            cut = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+            return joined(self.known(cut.values), cut.offsets.to_numpy())
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        ends = cut.offsets.to_numpy()
+        first = np.zeros(ends[-1], bool)
+        first[ends[:-1]] = True
+        # a piece that is empty or begins with white space follows a space that isn't its own
+        apart = pc.is_in(pc.utf8_slice_codeunits(cut.values, 0, 1), value_set=_WHITE).to_numpy(zero_copy_only=False) & ~first
+        whole = np.add.reduceat(apart, ends[:-1], dtype=np.int64) == 0
+        if not whole.all():
+            out = np.empty(len(texts), object)
+            out[whole] = self._encoded([texts[i] for i in np.flatnonzero(whole)]).to_pylist() if whole.any() else []
+            runs = [self.runs(texts[i]) for i in np.flatnonzero(~whole)]
+            out[~whole] = joined(self.known(pa.array(chain.from_iterable(runs), pa.string())), ends_of(runs)).to_pylist()
+            return pa.array(out, pa.binary())
+        before = pa.array(["", " "]).take(pa.array((~first).astype(np.int8)))
+        return joined(self.known(pc.binary_join_element_wise(before, cut.values, "")), ends)
+
+
+def library_encode(path: str) -> Callable[[pa.StringArray], pa.BinaryArray]:
     """Encodes strings with a file of the tokenizers library. Special tokens' names in them are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -122,15 +154,38 @@ def library_encode(path: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode(words: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def without_marks(run: str) -> list[str]:
-        word = run.rstrip(MARKS)
-        return [word, run[len(word) :]] if len(word) < len(run) and word[-1:].isalnum() else [run]
-
-    words = Remembered(encode)
-    return lambda runs: words.joined(map(without_marks, runs))
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def encode_some(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and the number of each word's."""
+        if suffix:
+            # Many words in one text take half the time. If it has as many marked ends as words, each word has one.
+            ids = np.array(tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(last[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=0)
+        made = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(made), "<u4"), np.array([len(ids) for ids in made])
+
+    def encode(words: pa.StringArray) -> pa.BinaryArray:
+        letters = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)
+        order = np.argsort(~letters, kind="stable")  # only words of letters are sure to have one end
+        cuts = {*range(0, len(words), 1000), int(letters.sum()), len(words)}
+        made = [encode_some(words.take(pa.array(order[a:b])).to_pylist()) for a, b in pairwise(sorted(cuts))]
+        ids, sizes = map(np.concatenate, zip(*made))
+        return byte_strings(ids, 4 * np.cumsum([0, *sizes])).take(pa.array(np.argsort(order)))
+
+    known = Remembered(encode)
+
+    def without_marks(runs: pa.StringArray) -> pa.BinaryArray:
+        parts = pc.extract_regex(runs, MARKED)
+        word = pc.coalesce(pc.struct_field(parts, "word"), runs)
+        marks = pc.fill_null(pc.struct_field(parts, "marks"), "")
+        return pc.binary_join_element_wise(known(word), known(marks), b"")
+
+    return without_marks
 
 
 @lru_cache(maxsize=2)

@@ -122,3 +122,28 @@ def test_ids_leave_a_task_in_parts():
     assert len(frames) > 2 and all(f["ids"].map(len).sum() < 8_000_000 for f in frames)
     whole = pd.concat(frames)
     assert whole.groupby("doc_id")["length"].sum().tolist() == [90_001, 1, 2] * 8
+
+
+def test_many_new_words_are_one_text_to_the_library(monkeypatch):
+    import tokenizers
+
+    given, from_file = [], tokenizers.Tokenizer.from_file
+
+    class Counted:
+        """A tokenizer that notes how many strings it is given."""
+
+        def __init__(self, path):
+            self.own = from_file(path)
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return self.own.encode_batch_fast(texts, **options)
+
+    path = tokenizer_file("word_bpe_49k.json")
+    text = " ".join(f"{a}{b}{c}{d}" for a in "bdfg" for b in "aeiou" for c in "lmnr" for d in "aeiou") + " don't x2"
+    want = Encoder(library_encode(path), WORDS)([text])
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Files", (), {"from_file": Counted}))
+    assert Encoder(library_encode(path), WORDS)([text]) == want and sum(given) < 10
