@@ -112,7 +112,7 @@ def write_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int = 2)
             )
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"], encode.each(batch["text"])):
                 ids += end
                 rows.append((None if pd.isna(doc_id) else int(doc_id), before, writer.compress(ids)))
                 before += len(ids) // 4

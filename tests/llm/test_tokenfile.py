@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from daybatch.llm import tokenfile
-from daybatch.llm.tokens import tokenizer_file
+from daybatch.llm.tokens import SPACED_WORDS, Encoder, library_encode, tokenizer_file
 from tests.llm.support import documents
 
 NAME = "byte_bpe_50k.json"
@@ -72,3 +72,11 @@ def test_long_documents_are_learned_from(spark, tmp_path):
     tokenfile.write_ids(documents(spark, texts), f"{tmp_path}/set", tokenizer_file(NAME))
     assert len(spark.read.parquet(f"{tmp_path}/set/dictionary").first()[0]) > 1000
     assert tokenfile.read_ids(spark, f"{tmp_path}/set").count() == 60
+
+
+def test_long_words_are_not_remembered_beyond_the_limit():
+    encode = Encoder(library_encode(tokenizer_file(NAME)), SPACED_WORDS, limit=10_000)
+    encode(["a few words"])
+    assert len(encode.known.words) == 3
+    encode(["x1" * 10_000])
+    assert not len(encode.known.words)
