@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daybatch.llm import repeats
@@ -83,3 +84,11 @@ def test_multikey_order():
     assert rows == sorted(rows)
     for depth, new in enumerate(begins):
         assert new.tolist() == [i == 0 or rows[i][: depth + 1] != rows[i - 1][: depth + 1] for i in range(300)]
+
+
+def test_batches_are_cut_by_the_size_of_their_texts():
+    texts = [None, "", *["é" * 200] * 20, "x" * 5000, None, "y"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts)})
+    parts = [b.column("text").to_pylist() for b in repeats.in_parts(iter([batch, batch.slice(0, 0)]), 1000)]
+    assert [t for p in parts for t in p] == texts
+    assert len(parts) > 5 and all(sum(len((t or "").encode()) for t in p[1:]) <= 1000 for p in parts)
