@@ -30,7 +30,7 @@ from daybatch.sources.tables import load
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Letters that are contracted in one query.
-LETTERS = 1 << 18
+LETTERS = 1 << 17
 
 # A merge gives the token that has the bytes of both sides; its id is its rank.
 MERGES = """

@@ -51,3 +51,13 @@ def test_columns_keep_every_row(spark):
         (i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t in enumerate(given)
     ]
     assert documents(spark, []).select(bytepairs.encoded(F.col("text"), path)).count() == 0
+
+
+def test_words_are_contracted_in_groups(monkeypatch):
+    pairs, one = (bytepairs.BytePairs(tokenizer_file(NAMES[0])) for _ in range(2))
+    want = pairs.encode(texts())
+    groups = []
+    monkeypatch.setattr(bytepairs, "LETTERS", 500)
+    monkeypatch.setattr(one, "_contract", lambda words, contract=one._contract: groups.append(sum(map(len, words))) or contract(words))
+    assert one.encode(texts()) == want
+    assert len(groups) > 5 and max(groups) < 1000
