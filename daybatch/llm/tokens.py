@@ -25,11 +25,12 @@ SPACED_WORDS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Characters of the texts that are handed on at once.
 TOGETHER = 1 << 20
 #: Characters of the texts whose words are looked up at once.
-LOOKED_UP = 4 << 20
+LOOKED_UP = 8 << 20
 #: Bytes of words and ids that are remembered.
 REMEMBERED = 64 << 20
 #: What a run can end with that every pattern splits from a letter or digit before it.
-MARKED = r"(?s)^(?P<word>.*[\pL\pN])(?P<marks>[.,;:!?&$%#*]+)$"
+MARKS = ".,;:!?&$%#*"
+MARKED = rf"(?s)^(?P<word>.*[\pL\pN])(?P<marks>[{MARKS}]+)$"
 _WHITE = pa.array(["", *re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001))))])
 
 
@@ -87,14 +88,16 @@ class Remembered:
     def __call__(self, words: pa.StringArray) -> pa.BinaryArray:
         """The ids of each word, in order."""
         coded = words.dictionary_encode()
-        at = pc.index_in(coded.dictionary, value_set=self.words)
-        if at.null_count:
-            new = coded.dictionary.filter(at.is_null())
-            place = at.fill_null(-1).to_numpy().copy()
-            place[place < 0] = len(self.words) + np.arange(len(new))
-            at = pa.array(place)
+        # The remembered words are looked for among these, not these among them: a table of the many would cost more than passing over them.
+        met = pc.index_in(self.words, value_set=coded.dictionary)
+        place = np.full(len(coded.dictionary), -1)
+        place[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        unknown = place < 0
+        if unknown.any():
+            new = coded.dictionary.filter(pa.array(unknown))
+            place[unknown] = len(self.words) + np.arange(len(new))
             self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self.encode(new)])
-        found = self.ids.take(at.take(coded.indices))
+        found = self.ids.take(pa.array(place).take(coded.indices))
         if self.words.nbytes + self.ids.nbytes > self.limit:
             self._forget()
         return found
@@ -150,39 +153,62 @@ def library_encode(path: str) -> Callable[[pa.StringArray], pa.BinaryArray]:
     """Encodes strings with a file of the tokenizers library. Special tokens' names in them are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
+    vocabulary = tokenizer.get_vocab()
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
     last = np.zeros(tokenizer.get_vocab_size(), bool)
-    last[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
-
-    def encode_some(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    # A byte-level token is written with one character a byte.
+    bytewise = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
+    size = np.zeros(len(last), np.int64)
+    size[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def together(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray] | None:
+        """All ids in a row and the number of each word's, from one text of all the words; None if they can't be told apart."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "" if bytewise else "\n").to_pylist()
+        ids = np.array(tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids, "<u4")
+        if not bytewise:
+            ends = np.flatnonzero(last[ids]) + 1  # if there are as many marked ends as words, each word has one
+            return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else None
+        reached = np.cumsum(size[ids])
+        wanted = np.cumsum(pc.binary_length(words).to_numpy())
+        ends = np.searchsorted(reached, wanted)
+        return (ids, np.diff(ends + 1, prepend=0)) if ends[-1] < len(ids) and (reached[ends] == wanted).all() else None
+
+    def encode_some(words: pa.StringArray, joined: bool) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of each word's."""
-        if suffix:
-            # Many words in one text take half the time. If it has as many marked ends as words, each word has one.
-            ids = np.array(tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(last[ids]) + 1
-            if len(ends) == len(words):
-                return ids, np.diff(ends, prepend=0)
-        made = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if joined and (made := together(words)):
+            return made
+        made = [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(made), "<u4"), np.array([len(ids) for ids in made])
 
+    def apart(words: pa.StringArray) -> pa.BooleanArray:
+        """Which words are sure to be split from each other in one text, where they take half the time."""
+        if bytewise:  # a space before a word always begins a new token
+            return pc.and_not(pc.starts_with(words, " "), pc.is_in(pc.utf8_slice_codeunits(words, 1, 2), value_set=_WHITE))
+        return pc.and_(pc.match_substring_regex(words, r"^\pL+$"), bool(suffix))
+
     def encode(words: pa.StringArray) -> pa.BinaryArray:
-        letters = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)
-        order = np.argsort(~letters, kind="stable")  # only words of letters are sure to have one end
-        cuts = {*range(0, len(words), 1000), int(letters.sum()), len(words)}
-        made = [encode_some(words.take(pa.array(order[a:b])).to_pylist()) for a, b in pairwise(sorted(cuts))]
+        sure = apart(words).to_numpy(zero_copy_only=False)
+        order = np.argsort(~sure, kind="stable")
+        count = int(sure.sum())
+        cuts = {*range(0, len(words), 10_000), count, len(words)}
+        made = [encode_some(words.take(pa.array(order[a:b])), a < count) for a, b in pairwise(sorted(cuts))]
         ids, sizes = map(np.concatenate, zip(*made))
         return byte_strings(ids, 4 * np.cumsum([0, *sizes])).take(pa.array(np.argsort(order)))
 
     known = Remembered(encode)
 
     def without_marks(runs: pa.StringArray) -> pa.BinaryArray:
-        parts = pc.extract_regex(runs, MARKED)
-        word = pc.coalesce(pc.struct_field(parts, "word"), runs)
-        marks = pc.fill_null(pc.struct_field(parts, "marks"), "")
+        marked = pc.not_equal(runs, pc.ascii_rtrim(runs, MARKS))
+        some = runs.filter(marked)
+        parts = pc.extract_regex(some, MARKED)
+        word = pc.replace_with_mask(runs, marked, pc.coalesce(pc.struct_field(parts, "word"), some))
+        marks = pc.replace_with_mask(pa.repeat("", len(runs)), marked, pc.fill_null(pc.struct_field(parts, "marks"), ""))
         return pc.binary_join_element_wise(known(word), known(marks), b"")
 
     return without_marks

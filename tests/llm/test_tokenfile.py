@@ -80,3 +80,28 @@ def test_long_words_are_not_remembered_beyond_the_limit():
     assert len(encode.known.words) == 3
     encode(["x1" * 10_000])
     assert not len(encode.known.words)
+
+
+def test_new_words_reach_the_library_together(monkeypatch):
+    import tokenizers
+
+    given, from_file = [], tokenizers.Tokenizer.from_file
+
+    class Counted:
+        """A tokenizer that notes how many strings it is given."""
+
+        def __init__(self, path):
+            self.own = from_file(path)
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return self.own.encode_batch_fast(texts, **options)
+
+    path = tokenizer_file(NAME)
+    text = " ".join(f"{a}{b}é{c}{d}" for a in "bdfg" for b in "aeiou" for c in "lmnr" for d in "aeiou") + " don't x2 (5) á.b 你好,x  \n y"
+    want = from_file(path).encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Files", (), {"from_file": Counted}))
+    assert Encoder(library_encode(path), SPACED_WORDS)([text]) == [struct.pack(f"<{len(want)}I", *want)] and sum(given) < 12
