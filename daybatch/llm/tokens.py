@@ -25,7 +25,7 @@ SPACED_WORDS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Characters of the texts that are handed on at once.
 TOGETHER = 1 << 20
 #: Characters of the texts whose words are looked up at once.
-LOOKED_UP = 8 << 20
+LOOKED_UP = 4 << 20
 #: Bytes of words and ids that are remembered.
 REMEMBERED = 64 << 20
 #: What a run can end with that every pattern splits from a letter or digit before it.
